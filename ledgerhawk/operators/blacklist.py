@@ -52,3 +52,11 @@ def blacklist_status(blacklist_facts: DataFrame, client_history: DataFrame) -> D
         "first_listed",
         F.coalesce("holders", F.lit(0)).cast("bigint").alias("holders"),
     )
+
+
+# Reference statement in DuckDB SQL over the raw blacklist files.
+LOADED_BLACKLIST_SQL = r"""
+SELECT passport_num, entry_dt,
+       min(CAST(try_strptime(regexp_extract(source_file, '_([0-9]{8})\.[A-Za-z]+$', 1), '%d%m%Y') AS DATE)) AS first_listed
+FROM passport_blacklist WHERE passport_num IS NOT NULL AND entry_dt IS NOT NULL GROUP BY 1, 2
+"""

@@ -221,14 +221,26 @@ def replay_dump_history(dump: DataFrame, calendar: DataFrame, spec: DumpSpec) ->
     versions = adds.unionByName(tombstones)
     in_creation_order = Window.partitionBy(key).orderBy("created_run", "deleted_flg")
     prev_start = F.lag("effective_from_dt").over(in_creation_order)
-    versions = versions.withColumn("out_of_order", F.coalesce(prev_start >= F.col("effective_from_dt"), F.lit(False)))
+    versions = _materialize(
+        versions.withColumn("out_of_order", F.coalesce(prev_start >= F.col("effective_from_dt"), F.lit(False)))
+    )
     bad_keys = versions.where("out_of_order").select(key).distinct()
 
     good = versions.join(bad_keys, key, "left_anti").select(key, *names, "effective_from_dt", "deleted_flg")
+    if versions.where("out_of_order").limit(1).count() == 0:
+        return with_validity(good, key)
     exact = _exact_dump_replay(rows.join(bad_keys, key, "left_semi"), runs_local, spec)
     return with_validity(good.unionByName(exact), key)
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint into the session's checkpoint folder, so the check and the result share one computation."""
+    from ledgerhawk.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _check_run_count(runs: DataFrame) -> None:
     if runs.limit(MAX_RUNS + 1).count() > MAX_RUNS:
         raise ValueError(f"more than {MAX_RUNS} runs; the run table is expected to be one row per day")
@@ -392,3 +404,10 @@ def snapshot_run_step(
         key, *TERMINAL_ATTRS, run_clock.alias("effective_from_dt"), F.lit(1).alias("deleted_flg")
     )
     return adds.unionByName(gone).join(versions.select(key, "effective_from_dt"), [key, "effective_from_dt"], "left_anti")
+
+
+def dump_watermark(dump: DataFrame, calendar: DataFrame, spec: DumpSpec) -> DataFrame:
+    """One row: the greatest change time any run of the source took (NULL if none)."""
+    prepared = prepare_dump(dump, spec)
+    runs = dump_runs(calendar, prepared)
+    return runs.agg(F.max("max_c").alias("c"))

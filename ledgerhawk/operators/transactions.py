@@ -192,3 +192,66 @@ def feed_quality(feed: DataFrame, card_dumps: DataFrame, terminal_snapshots: Dat
         "bad_amount",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counters[1:]],
     )
+
+
+# Reference statements of the same rules in DuckDB SQL, over the raw feed as a
+# view named transaction_feed.  Tests compare the Spark jobs with them.
+PARSED_LINES_SQL = r"""
+SELECT f.*,
+  trim(transaction_id) AS trans_id,
+  CAST(try_strptime(regexp_extract(source_file, '_([0-9]{8})\.[A-Za-z]+$', 1), '%d%m%Y') AS DATE) AS load_date,
+  CASE WHEN regexp_matches(transaction_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+       THEN try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S') END AS trans_date,
+  CASE WHEN regexp_matches(amount, '^[0-9]+(,[0-9]{1,2})?$') AND length(ltrim(split_part(amount, ',', 1), '0')) <= 7
+       THEN CAST(replace(amount, ',', '.') AS DECIMAL(9,2)) END AS amt,
+  NULLIF(trim(card_num), '') AS card_key,
+  NULLIF(trim(terminal), '') AS terminal_key
+FROM transaction_feed f
+"""
+
+RANKED_COPIES_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY trans_id ORDER BY load_date, source_file, line_no) AS copy_rank
+FROM ({PARSED_LINES_SQL}) p
+WHERE trans_date IS NOT NULL AND amt IS NOT NULL
+"""
+
+LOADED_TRANSACTIONS_SQL = f"""
+SELECT trans_id, trans_date, amt, card_key AS card_num, oper_type, oper_result, terminal_key AS terminal, load_date
+FROM ({RANKED_COPIES_SQL}) r WHERE copy_rank = 1
+"""
+
+QUARANTINED_LINES_SQL = f"""
+SELECT source_file, line_no, transaction_id, transaction_date, amount,
+       CASE WHEN trans_date IS NULL THEN 'bad_date' ELSE 'bad_amount' END AS reason
+FROM ({PARSED_LINES_SQL}) p
+WHERE trans_date IS NULL OR amt IS NULL
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT trans_id, trans_date, load_date, CAST(date_diff('day', CAST(trans_date AS DATE), load_date) AS INTEGER) AS days_late
+FROM ({LOADED_TRANSACTIONS_SQL}) t WHERE load_date > CAST(trans_date AS DATE)
+"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+SELECT trans_id, count(*) AS copies, count(DISTINCT source_file) AS files,
+       min(CASE WHEN copy_rank = 1 THEN source_file END) AS first_file,
+       count(DISTINCT (trans_date, amt, card_key, terminal_key, oper_type, oper_result)) = 1 AS identical
+FROM ({RANKED_COPIES_SQL}) r GROUP BY trans_id HAVING count(*) > 1
+"""
+
+FILE_DAY_SQL = r"CAST(try_strptime(regexp_extract(source_file, '_([0-9]{8})\.[A-Za-z]+$', 1), '%d%m%Y') AS DATE)"
+
+FILE_CALENDAR_SQL = f"""
+WITH tx AS (
+  SELECT load_date AS business_day, min(source_file) AS transactions_file, count(*) AS transaction_lines,
+         count(*) FILTER (WHERE trans_date IS NOT NULL AND amt IS NOT NULL) AS valid_lines,
+         min(CASE WHEN amt IS NOT NULL THEN trans_date END) AS run_clock
+  FROM ({PARSED_LINES_SQL}) p GROUP BY load_date),
+te AS (SELECT {FILE_DAY_SQL} AS business_day, min(source_file) AS terminals_file FROM terminal_snapshots GROUP BY 1),
+bl AS (SELECT {FILE_DAY_SQL} AS business_day, min(source_file) AS blacklist_file FROM passport_blacklist GROUP BY 1)
+SELECT coalesce(tx.business_day, te.business_day, bl.business_day) AS business_day,
+       transactions_file, terminals_file, blacklist_file, transaction_lines, valid_lines, run_clock
+FROM tx FULL JOIN te ON tx.business_day = te.business_day
+        FULL JOIN bl ON coalesce(tx.business_day, te.business_day) = bl.business_day
+WHERE coalesce(tx.business_day, te.business_day, bl.business_day) IS NOT NULL
+"""

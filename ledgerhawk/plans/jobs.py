@@ -7,10 +7,10 @@ result as a DataFrame.  They are thin: the work is in ``ledgerhawk.operators``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhawk.operators import rules, transactions
+from ledgerhawk.operators import activity, history, history_views, identity, rules, sources_check, transactions, verdicts
 from ledgerhawk.operators.blacklist import blacklist_status as _blacklist_status
 from ledgerhawk.plans.warehouse import Warehouse
 from ledgerhawk.sources.tables import read_sources
@@ -133,3 +133,221 @@ def fraud_amount_guess_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
     return rules.transaction_neighbours(w.enriched, w.hot_clients)
+
+
+# -- activity -----------------------------------------------------------------------
+
+
+def terminal_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.terminal_daily_activity(warehouse(spark, data_dir).facts)
+
+
+def card_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.card_daily_totals(warehouse(spark, data_dir).facts)
+
+
+def reject_rate_by_terminal_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.reject_rate_by_terminal_type(warehouse(spark, data_dir).enriched)
+
+
+def hourly_city_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.hourly_city_volume(warehouse(spark, data_dir).enriched)
+
+
+def expired_documents_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.expired_documents_usage(warehouse(spark, data_dir).enriched)
+
+
+def client_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.client_monthly_summary(warehouse(spark, data_dir).enriched)
+
+
+def blacklisted_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.blacklisted_active_clients(warehouse(spark, data_dir).enriched)
+
+
+def accounts_expiring_soon(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return activity.accounts_expiring_soon(w.account_history, w.enriched)
+
+
+def top_cards_by_spend_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.top_cards_by_spend_per_city(warehouse(spark, data_dir).enriched)
+
+
+def amount_percentiles_by_oper_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.amount_percentiles(warehouse(spark, data_dir).facts)
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_amount_quantiles(warehouse(spark, data_dir).facts)
+
+
+def approx_distinct_cards_per_terminal_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_distinct_cards_per_terminal_day(warehouse(spark, data_dir).facts)
+
+
+def approx_distinct_clients_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.approx_distinct_clients_per_city_day(warehouse(spark, data_dir).enriched)
+
+
+def approx_heavy_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.heavy_terminals(warehouse(spark, data_dir).facts)
+
+
+# -- labelled transactions ----------------------------------------------------------
+
+
+def _labels(w: Warehouse) -> DataFrame:
+    return rules.fraud_labels(w.enriched, _default_cutoff(), w.hot_clients)
+
+
+def client_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    rows = _labels(w).where(F.col("client_id").isNotNull()).join(w.facts.select("trans_id", "amt"), "trans_id")
+    return rows.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("labelled"),
+        *[F.count(F.when(F.col("rule") == r, 1)).alias(r.lower()) for r in ("R1", "R2", "R3", "R4")],
+        F.min("trans_date").alias("first_event"),
+        F.max("trans_date").alias("last_event"),
+        F.sum("amt").cast("decimal(19,2)").alias("amount"),
+    )
+
+
+def fraud_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    labelled = rules.label(w.enriched, _default_cutoff(), w.hot_clients).where(F.col("rule").isNotNull())
+    return labelled.groupBy(F.to_date("trans_date").alias("day"), "terminal_city", "rule").agg(
+        F.count(F.lit(1)).alias("labelled")
+    )
+
+
+def city_hop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return rules.city_hops(w.enriched, w.hot_clients).groupBy("terminal_city", "next_city").agg(
+        F.count(F.lit(1)).alias("hops"), F.count_distinct("client_id").alias("clients")
+    )
+
+
+def top_terminals_by_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    per = (
+        _labels(w).join(w.facts.select("trans_id", "terminal"), "trans_id")
+        .where(F.col("terminal").isNotNull())
+        .groupBy("terminal").agg(F.count(F.lit(1)).alias("labelled"))
+    )
+    # One row per terminal after the partial aggregation; the ranking is over terminals only.
+    rank = F.row_number().over(Window.orderBy(F.col("labelled").desc(), F.col("terminal").asc()))
+    return per.withColumn("rank", rank).where(F.col("rank") <= 10).select("rank", "terminal", "labelled")
+
+
+# -- sources and histories views -----------------------------------------------------
+
+
+def shared_passports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_check.shared_passports(read_sources(spark, data_dir).client_dumps)
+
+
+def shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_check.shared_phones(read_sources(spark, data_dir).client_dumps)
+
+
+def client_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.identity_clusters(read_sources(spark, data_dir).client_dumps)
+
+
+def dump_referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = read_sources(spark, data_dir)
+    return sources_check.referential_check(src.client_dumps, src.account_dumps, src.card_dumps)
+
+
+def detect_deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = read_sources(spark, data_dir)
+    return sources_check.deleted_keys(src.client_dumps, src.account_dumps, src.card_dumps, src.terminal_snapshots)
+
+
+def snapshot_diff_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sources_check.snapshot_diff(read_sources(spark, data_dir).terminal_snapshots)
+
+
+EXTRACT_DAY = "2025-03-10"
+EXTRACT_WATERMARK = "2025-03-09 00:00:00"
+
+
+def extract_changed_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = ["client_id", "last_name", "first_name", "patronymic", "date_of_birth", "passport_num",
+            "passport_valid_to", "phone", "create_dt", "update_dt"]
+    return sources_check.extract_changed_rows(read_sources(spark, data_dir).client_dumps, EXTRACT_DAY, EXTRACT_WATERMARK, cols)
+
+
+def extract_changed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = [F.col("account").alias("account_num"), "valid_to", "client", "create_dt", "update_dt"]
+    return sources_check.extract_changed_rows(read_sources(spark, data_dir).account_dumps, EXTRACT_DAY, EXTRACT_WATERMARK, cols)
+
+
+def extract_changed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = [F.trim("card_num").alias("card_num"), F.col("account").alias("account_num"), "create_dt", "update_dt"]
+    return sources_check.extract_changed_rows(read_sources(spark, data_dir).card_dumps, EXTRACT_DAY, EXTRACT_WATERMARK, cols)
+
+
+def clients_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history_views.clients_as_of(warehouse(spark, data_dir).client_history)
+
+
+def current_card_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return history_views.current_card_directory(w.card_history, w.account_history, w.client_history)
+
+
+def client_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history_views.client_attribute_changes(warehouse(spark, data_dir).client_history)
+
+
+def terminal_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history_views.terminal_moves(warehouse(spark, data_dir).terminal_history)
+
+
+def unknown_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return history_views.unknown_card_transactions(w.facts, w.card_history, w.src.card_dumps)
+
+
+def unknown_terminal_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return history_views.unknown_terminal_transactions(w.facts, w.terminal_history, w.src.terminal_snapshots)
+
+
+def advance_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    maxima = {
+        spec.source: history.dump_watermark(dump, w.calendar, spec)
+        for spec, dump in (
+            (history.CLIENTS, w.src.client_dumps),
+            (history.ACCOUNTS, w.src.account_dumps),
+            (history.CARDS, w.src.card_dumps),
+        )
+    }
+    return history_views.final_watermarks(maxima, w.facts, w.blacklist_facts)
+
+
+# -- verdicts ------------------------------------------------------------------------
+
+
+def latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts.latest_verdicts(read_sources(spark, data_dir).analyst_verdicts)
+
+
+def rule_precision_vs_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    return verdicts.rule_precision(w.facts, _labels(w), verdicts.latest_verdicts(w.src.analyst_verdicts))
+
+
+def missed_fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = warehouse(spark, data_dir)
+    flagged = (
+        _labels(w).select("trans_id")
+        .unionByName(rules.city_hop_spec_flags(w.enriched, w.hot_clients).select("trans_id"))
+        .unionByName(rules.amount_guesses_spec(w.enriched, 4, w.hot_clients).select("trans_id"))
+        .distinct()
+    )
+    return verdicts.missed_fraud(w.facts, verdicts.latest_verdicts(w.src.analyst_verdicts), flagged)
