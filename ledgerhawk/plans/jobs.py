@@ -351,3 +351,63 @@ def missed_fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     return verdicts.missed_fraud(w.facts, verdicts.latest_verdicts(w.src.analyst_verdicts), flagged)
+
+
+# -- daily load and the fraud mart ------------------------------------------------------
+
+
+def _run_store(spark: SparkSession, name: str):
+    from ledgerhawk.plans import daily
+    from ledgerhawk.session import scratch_dir
+
+    return daily.Store(spark, scratch_dir(spark, name))
+
+
+def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every business day through the daily load; one summary row per run."""
+    from ledgerhawk.plans import daily
+
+    store = _run_store(spark, "daily-load")
+    daily.run_all(read_sources(spark, data_dir), store)
+    return daily.run_summary(store)
+
+
+def accumulate_fraud_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerhawk.plans import daily
+
+    store = _run_store(spark, "fraud-mart")
+    daily.run_all(read_sources(spark, data_dir), store)
+    return daily.read_mart(store)
+
+
+def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the daily loads mid-run twice, restart from storage each time, and return the final mart."""
+    from ledgerhawk.plans import daily
+
+    store = _run_store(spark, "resume")
+    days = [r.business_day for r in daily.business_calendar(read_sources(spark, data_dir))]
+    stops = {(days[len(days) // 3], "history/clients"), (days[(2 * len(days)) // 3], "mart")}
+
+    def stop_once(step, day):
+        if (day, step) in stops:
+            stops.discard((day, step))
+            raise daily.StopRequested(f"stopped after {step} on {day}")
+
+    while True:
+        try:
+            # Each attempt starts again from what is in storage only.
+            daily.run_all(read_sources(spark, data_dir), daily.Store(spark, store.root), hook=stop_once)
+            break
+        except daily.StopRequested:
+            continue
+    return daily.read_mart(store)
+
+
+def fraud_mart_rows(w: Warehouse) -> DataFrame:
+    """The mart's content computed in one pass: the coded report judging documents at each row's own time."""
+    return rules.fraud_report(w.enriched, F.col("trans_date"), w.hot_clients)
+
+
+def daily_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = fraud_mart_rows(warehouse(spark, data_dir))
+    return rows.groupBy(F.to_date("event_dt").alias("event_day"), "event_type").agg(F.count(F.lit(1)).alias("events"))
