@@ -403,6 +403,20 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.read_mart(store)
 
 
+def export_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the fraud mart as headed text, one folder per report day, and read the export back.
+
+    The mart's rows are computed in one pass (:func:`fraud_mart_rows`), which
+    equals the state the daily runs accumulate.
+    """
+    from ledgerhawk.session import scratch_dir
+    from ledgerhawk.sources import text_files
+
+    out = scratch_dir(spark, "fraud-export")
+    text_files.export_report(fraud_mart_rows(warehouse(spark, data_dir)), out)
+    return text_files.read_exported_report(spark, out)
+
+
 def fraud_mart_rows(w: Warehouse) -> DataFrame:
     """The mart's content computed in one pass: the coded report judging documents at each row's own time."""
     return rules.fraud_report(w.enriched, F.col("trans_date"), w.hot_clients)
