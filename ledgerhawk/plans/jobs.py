@@ -417,6 +417,14 @@ def export_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_files.read_exported_report(spark, out)
 
 
+def card_spend_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each transaction is for its own card (amount, city, hour), without labels."""
+    from ledgerhawk.operators import anomaly
+
+    w = warehouse(spark, data_dir)
+    return anomaly.card_spend_anomaly(w.facts, w.terminal_history)
+
+
 def fraud_mart_rows(w: Warehouse) -> DataFrame:
     """The mart's content computed in one pass: the coded report judging documents at each row's own time."""
     return rules.fraud_report(w.enriched, F.col("trans_date"), w.hot_clients)
