@@ -425,6 +425,23 @@ def card_spend_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.card_spend_anomaly(w.facts, w.terminal_history)
 
 
+def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fraud score for every loaded transaction, learned from the standing verdicts, each row held out of its model."""
+    from ledgerhawk.operators import anomaly, scoring
+
+    w = warehouse(spark, data_dir)
+    standing = verdicts.latest_verdicts(w.src.analyst_verdicts).join(w.facts.select("trans_id"), "trans_id", "left_semi")
+    labels = standing.where(F.col("verdict").isin("fraud", "legit")).select(
+        "trans_id", (F.col("verdict") == "fraud").cast("double").alias("label")
+    )
+    feats = scoring.transaction_features(w.enriched, anomaly.card_spend_anomaly(w.facts, w.terminal_history), w.hot_clients)
+    from ledgerhawk.session import scratch_dir
+
+    out = scratch_dir(spark, "fraud-scores")
+    scoring.cross_fitted_scores(feats, labels).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def fraud_mart_rows(w: Warehouse) -> DataFrame:
     """The mart's content computed in one pass: the coded report judging documents at each row's own time."""
     return rules.fraud_report(w.enriched, F.col("trans_date"), w.hot_clients)
