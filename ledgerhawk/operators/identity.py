@@ -1,12 +1,9 @@
 """Identity clusters: clients linked, directly or through others, by a passport or a phone.
 
 The graph is bipartite -- clients on one side, shared identifiers (a passport
-or a phone's digits) on the other -- so a group of clients sharing one value
-costs one edge per client, never one per pair.  Connected components come
-from min-label propagation: each identifier takes the least label of its
-clients, each client the least label of its identifiers, until nothing
-changes.  Both steps are partially aggregated group-bys, so a very common
-value is no hot spot.  Labels are checkpointed every round to cut lineage.
+or a phone's digits) on the other.  Each client is linked with the least
+client that holds the same identifier, so a group costs one link per client,
+never one per pair, and the clusters are the links' connected components.
 """
 
 from __future__ import annotations
@@ -15,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhawk.functions import phone_digits
-
-MAX_ROUNDS = 100
+from ledgerhawk.operators.components import connected_components
 
 
 def identity_edges(client_dumps: DataFrame) -> DataFrame:
@@ -29,25 +25,10 @@ def identity_edges(client_dumps: DataFrame) -> DataFrame:
     return by_passport.unionByName(by_phone).distinct()
 
 
-def identity_clusters(client_dumps: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    from ledgerhawk.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(client_dumps.sparkSession)
-    edges = identity_edges(client_dumps).checkpoint(eager=True)
-    labels = client_dumps.select("client_id").distinct().withColumn("label", F.col("client_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        ident_label = edges.join(labels, "client_id").groupBy("ident").agg(F.min("label").alias("il"))
-        offered = edges.join(ident_label, "ident").groupBy("client_id").agg(F.min("il").alias("offer"))
-        new = labels.join(offered, "client_id", "left").select(
-            "client_id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved")
-        ).checkpoint(eager=True)
-        changed = new.where("moved").limit(1).count()
-        labels = new.drop("moved")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").where(F.col("cluster_size") >= 2).select(
-        "client_id", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+def identity_clusters(client_dumps: DataFrame) -> DataFrame:
+    """Clusters of two clients or more: client_id, cluster_id (its least client_id) and cluster_size."""
+    edges = identity_edges(client_dumps)
+    least = edges.groupBy("ident").agg(F.min("client_id").alias("a"))
+    found = connected_components(edges.join(least, "ident").select("a", F.col("client_id").alias("b")))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return found.join(sizes, "component").select(F.col("node").alias("client_id"), F.col("component").alias("cluster_id"), "cluster_size")

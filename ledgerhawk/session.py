@@ -29,8 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, read from ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local test session) is a fresh local
-    temporary folder taken, which makes sense on one machine only.
+    A local session that names none gets a fresh temporary folder.  On a
+    cluster the setting is required, since executors share no other folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,6 +38,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         base = tempfile.mkdtemp(prefix="ledgerhawk-checkpoints-")
@@ -49,9 +51,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that must write intermediate tables (file round trips, streams, the
-    daily load) put them here.  When the session names no checkpoint folder,
-    the local temporary folder is used and recorded as the checkpoint folder,
-    which only makes sense on a single machine.
+    daily load) put them here.
     """
     base = ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
