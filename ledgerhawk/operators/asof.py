@@ -31,11 +31,17 @@ CLIENT_COLUMNS = ["client_id", "last_name", "first_name", "patronymic", "passpor
 
 
 def intervals(history: DataFrame, key: str, lookup_key: str = "lk") -> DataFrame:
-    """Validity interval [iv_from, iv_to) of each version; iv_to NULL means open."""
-    nxt = F.lead("effective_from_dt").over(Window.partitionBy(key).orderBy("effective_from_dt"))
-    return history.select(
+    """Validity interval [iv_from, iv_to) of each version; iv_to NULL means open.
+
+    Keys that differ only in blanks are one key; of its versions with one start, one counts.
+    """
+    trimmed = history.withColumn(lookup_key, F.trim(F.col(key)))
+    order = Window.partitionBy(lookup_key).orderBy("effective_from_dt", key)
+    first = F.row_number().over(Window.partitionBy(lookup_key, "effective_from_dt").orderBy(key))
+    one_each = trimmed.withColumn("_nth", first).where(F.col("_nth") == 1).drop("_nth")
+    nxt = F.lead("effective_from_dt").over(order)
+    return one_each.select(
         "*",
-        F.trim(F.col(key)).alias(lookup_key),
         F.col("effective_from_dt").alias("iv_from"),
         nxt.alias("iv_to"),
     )

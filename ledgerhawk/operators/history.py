@@ -28,8 +28,6 @@ from pyspark.sql import types as T
 
 from ledgerhawk.functions import blank_to_null, change_time, file_day, open_end, shift_days, trim_key, watermark_seed
 
-MAX_RUNS = 100_000  # A run is a business day, so the run table stays tiny.
-
 
 class EmptySnapshotError(ValueError):
     """Raised when a source read is empty: applying it would delete every key."""
@@ -241,17 +239,9 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _check_run_count(runs: DataFrame) -> None:
-    if runs.limit(MAX_RUNS + 1).count() > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs; the run table is expected to be one row per day")
-
-
 def _collect_runs(runs: DataFrame) -> list[tuple]:
-    """The run table on the driver: one row per business day, checked to be small."""
-    local = runs.select("run_idx", "run_clock", "w_before").orderBy("run_idx").limit(MAX_RUNS + 1).collect()
-    if len(local) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs; the run table is expected to be one row per day")
-    return [tuple(r) for r in local]
+    """The run table on the driver: one row per business day."""
+    return [tuple(r) for r in runs.select("run_idx", "run_clock", "w_before").orderBy("run_idx").collect()]
 
 
 # ---------------------------------------------------------------------------
@@ -287,7 +277,6 @@ def replay_snapshot_history(terminal_snapshots: DataFrame, calendar: DataFrame)
     """
     key = TERMINAL_KEY
     runs = snapshot_runs(calendar)
-    _check_run_count(runs)
     listed = prepare_snapshots(terminal_snapshots).join(_small(runs.select("business_day", "run_idx")), "business_day")
     listing = listed.groupBy(key, "run_idx").agg(
         F.count(F.lit(1)).alias("n_rows"),

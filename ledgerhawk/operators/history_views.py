@@ -23,7 +23,7 @@ def clients_as_of(client_history: DataFrame, t: str = "2025-03-05 12:00:00") ->
 
 
 def current_card_directory(card_history: DataFrame, account_history: DataFrame, client_history: DataFrame) -> DataFrame:
-    """Live cards with their current account, contract end and holder."""
+    """Live cards with their current account, contract end and holder; a deleted client leaves its id but no personal data."""
     cards = latest_versions(card_history.drop("effective_to_dt"), "card_num").where(F.col("deleted_flg") == 0)
     accts = latest_versions(account_history.drop("effective_to_dt"), "account_num").where(F.col("deleted_flg") == 0)
     clients = latest_versions(client_history.drop("effective_to_dt"), "client_id").where(F.col("deleted_flg") == 0)
@@ -35,7 +35,7 @@ def current_card_directory(card_history: DataFrame, account_history: DataFrame,
         "card_num",
         "account_num",
         "valid_to",
-        F.when(F.col("_live"), F.col("client_id")).alias("client_id"),
+        "client_id",
         F.when(F.col("_live"), full_name("last_name", "first_name", "patronymic")).alias("fio"),
         "passport_num",
         "phone",

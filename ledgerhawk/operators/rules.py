@@ -44,7 +44,7 @@ def _midnight(d: str) -> Column:
     return F.col(d).cast("timestamp_ntz")
 
 
-def client_sequence(enriched: DataFrame, n_prev: int = 2, hot_clients: DataFrame | None = None) -> DataFrame:
+def client_sequence(enriched: DataFrame, n_prev: int = 2) -> DataFrame:
     """Rows with a client, with the next transaction and ``n_prev`` previous ones per client.
 
     Rows without a client are returned too, with NULL neighbours: the unknown
@@ -53,7 +53,7 @@ def client_sequence(enriched: DataFrame, n_prev: int = 2, hot_clients: DataFrame
     """
     with_client = enriched.where(F.col("client_id").isNotNull())
     seq = with_neighbours(
-        with_client, "client_id", ["trans_date", "trans_id"], NEIGHBOUR_COLS, n_prev, 1, hot_keys=hot_clients
+        with_client, "client_id", ["trans_date", "trans_id"], NEIGHBOUR_COLS, n_prev, 1
     )
     no_client = enriched.where(F.col("client_id").isNull())
     for c in seq.columns:
@@ -128,19 +128,19 @@ def event_type(rule: Column) -> Column:
     return out
 
 
-def label(enriched: DataFrame, cutoff: Column, hot_clients: DataFrame | None = None) -> DataFrame:
+def label(enriched: DataFrame, cutoff: Column) -> DataFrame:
     """Every enriched row with its first coded rule (``rule`` NULL when none)."""
-    seq = client_sequence(enriched, 2, hot_clients)
+    seq = client_sequence(enriched, 2)
     rule = _first_match([("R1", r1(cutoff)), ("R2", r2(cutoff)), ("R3", r3()), ("R4", r4())])
     return seq.withColumn("rule", rule).withColumn("event_type", event_type(F.col("rule")))
 
 
 def label_spec(
-    enriched: DataFrame, cutoff: Column, min_ops: int = 4, hot_clients: DataFrame | None = None
+    enriched: DataFrame, cutoff: Column, min_ops: int = 4
 ) -> DataFrame:
     """Every enriched row with its first task-statement rule: R1, R2, then R5 (as R3), then R6 (as R4)."""
-    seq = client_sequence(enriched, max(2, min_ops - 1), hot_clients)
-    hops = city_hop_spec_flags(enriched, hot_clients).select("trans_id", F.lit(True).alias("_r5"))
+    seq = client_sequence(enriched, max(2, min_ops - 1))
+    hops = city_hop_spec_flags(enriched).select("trans_id", F.lit(True).alias("_r5"))
     seq = seq.join(hops, "trans_id", "left")
     rule = _first_match(
         [("R1", r1(cutoff)), ("R2", r2(cutoff)), ("R3", F.coalesce("_r5", F.lit(False))), ("R4", r6(min_ops))]
@@ -148,8 +148,8 @@ def label_spec(
     return seq.withColumn("rule", rule).withColumn("event_type", event_type(F.col("rule"))).drop("_r5")
 
 
-def fraud_labels(enriched: DataFrame, cutoff: Column, hot_clients: DataFrame | None = None) -> DataFrame:
-    return label(enriched, cutoff, hot_clients).where(F.col("rule").isNotNull()).select(
+def fraud_labels(enriched: DataFrame, cutoff: Column) -> DataFrame:
+    return label(enriched, cutoff).where(F.col("rule").isNotNull()).select(
         "trans_id", "trans_date", "client_id", "rule", "event_type"
     )
 
@@ -166,14 +166,14 @@ def report_rows(labelled: DataFrame) -> DataFrame:
     )
 
 
-def fraud_report(enriched: DataFrame, cutoff: Column, hot_clients: DataFrame | None = None) -> DataFrame:
-    return report_rows(label(enriched, cutoff, hot_clients))
+def fraud_report(enriched: DataFrame, cutoff: Column) -> DataFrame:
+    return report_rows(label(enriched, cutoff))
 
 
 def fraud_report_spec(
-    enriched: DataFrame, cutoff: Column, min_ops: int = 4, hot_clients: DataFrame | None = None
+    enriched: DataFrame, cutoff: Column, min_ops: int = 4
 ) -> DataFrame:
-    return report_rows(label_spec(enriched, cutoff, min_ops, hot_clients))
+    return report_rows(label_spec(enriched, cutoff, min_ops))
 
 
 def fraud_passport(enriched: DataFrame, cutoff: Column) -> DataFrame:
@@ -188,8 +188,8 @@ def fraud_contract(enriched: DataFrame, cutoff: Column) -> DataFrame:
     return enriched.where(r2(cutoff)).select("trans_id", "trans_date", "card_num", "account_num", "valid_to")
 
 
-def city_hops(enriched: DataFrame, hot_clients: DataFrame | None = None) -> DataFrame:
-    seq = client_sequence(enriched, 0, hot_clients).where(F.col("client_id").isNotNull())
+def city_hops(enriched: DataFrame) -> DataFrame:
+    seq = client_sequence(enriched, 0).where(F.col("client_id").isNotNull())
     return seq.where(r3()).select(
         "trans_id", "trans_date", "client_id", "terminal_city",
         F.col(next_name("terminal_city", 1)).alias("next_city"),
@@ -197,33 +197,33 @@ def city_hops(enriched: DataFrame, hot_clients: DataFrame | None = None) -> Data
     )
 
 
-def amount_guesses(enriched: DataFrame, hot_clients: DataFrame | None = None) -> DataFrame:
-    seq = client_sequence(enriched, 2, hot_clients).where(F.col("client_id").isNotNull())
+def amount_guesses(enriched: DataFrame) -> DataFrame:
+    seq = client_sequence(enriched, 2).where(F.col("client_id").isNotNull())
     return seq.where(r4()).select(
         "trans_id", "trans_date", "client_id", "amt",
         F.col(prev_name("amt", 1)).alias("prev_amt"), F.col(prev_name("amt", 2)).alias("prev2_amt"),
     )
 
 
-def city_hop_spec_flags(enriched: DataFrame, hot_clients: DataFrame | None = None) -> DataFrame:
+def city_hop_spec_flags(enriched: DataFrame) -> DataFrame:
     """Rows whose client used another city within the 3,599 seconds before (or at) their time."""
     rows = enriched.where(F.col("client_id").isNotNull() & F.col("terminal_city").isNotNull()).select(
         "trans_id", "trans_date", "client_id", "terminal_city"
     )
-    flagged = other_value_within(rows, "client_id", "trans_date", "terminal_city", 3599, hot_clients, "_hop")
+    flagged = other_value_within(rows, "client_id", "trans_date", "terminal_city", 3599, "_hop")
     return flagged.where("_hop").select("trans_id", "trans_date", "client_id", "terminal_city")
 
 
-def amount_guesses_spec(enriched: DataFrame, min_ops: int = 4, hot_clients: DataFrame | None = None) -> DataFrame:
+def amount_guesses_spec(enriched: DataFrame, min_ops: int = 4) -> DataFrame:
     k = min_ops - 1
-    seq = client_sequence(enriched, k, hot_clients).where(F.col("client_id").isNotNull())
+    seq = client_sequence(enriched, k).where(F.col("client_id").isNotNull())
     return seq.where(r6(min_ops)).select(
         "trans_id", "trans_date", "client_id", "amt", F.col(prev_name("trans_date", k)).alias("first_trans_date")
     )
 
 
-def transaction_neighbours(enriched: DataFrame, hot_clients: DataFrame | None = None) -> DataFrame:
-    seq = client_sequence(enriched, 2, hot_clients).where(F.col("client_id").isNotNull())
+def transaction_neighbours(enriched: DataFrame) -> DataFrame:
+    seq = client_sequence(enriched, 2).where(F.col("client_id").isNotNull())
     return seq.select(
         "trans_id",
         "client_id",

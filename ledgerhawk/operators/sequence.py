@@ -1,13 +1,11 @@
-"""Neighbours in a per-key time order, safe against hot keys.
+"""Neighbours in a per-key time order, safe against keys with very many rows.
 
 A plain ``Window.partitionBy(key)`` puts every row of a key into one task; a
 corporate card's holder can own a tenth of all transactions, and adaptive
-execution does not split a window partition.  Here a *hot* key is split into
-fixed time buckets and windowed per (key, bucket).  Only a bucket's first and
-last few rows can have neighbours in another bucket; those edge rows (a few
-per bucket, however big the bucket) are windowed again per key and replace the
-in-bucket values.  Keys below the threshold keep a single bucket, so for them
-this is the ordinary window.  Results are exact either way.
+execution does not split a window partition.  Here every key is split into
+time buckets and windowed per (key, bucket).  Only a bucket's first and last
+few rows can have neighbours in another bucket; those edge rows (a few per
+bucket, however full it is) are windowed again per key.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions import wall_seconds
 
-DEFAULT_BUCKET_SECONDS = 3600
+BUCKET_SECONDS = 6 * 3600
 
 
 def prev_name(col: str, i: int) -> str:
@@ -30,122 +28,51 @@ def next_name(col: str, i: int) -> str:
     return f"next{i}_{col}"
 
 
-def _mark_hot(df: DataFrame, key: str, hot_keys: DataFrame | None) -> DataFrame:
-    if hot_keys is None:
-        return df.withColumn("_hot", F.lit(False))
-    # The hot-key table has at most (rows / threshold) keys, so it is small by construction.
-    flagged = F.broadcast(hot_keys.select(key).distinct().withColumn("_hot_flag", F.lit(True)))
-    return df.join(flagged, key, "left").withColumn("_hot", F.coalesce("_hot_flag", F.lit(False))).drop("_hot_flag")
-
-
 def _bucket(ts: Column, seconds: int) -> Column:
     return F.floor(wall_seconds(ts) / F.lit(seconds))
 
 
-def with_neighbours(
-    df: DataFrame,
-    key: str,
-    order_cols: Sequence[str],
-    cols: Sequence[str],
-    n_prev: int,
-    n_next: int,
-    hot_keys: DataFrame | None = None,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
+def with_neighbours(df: DataFrame, key: str, order_cols: Sequence[str], cols: Sequence[str], n_prev: int, n_next: int) -> DataFrame:
     """Add ``prev{i}_{c}`` (i = 1..n_prev) and ``next{i}_{c}`` (i = 1..n_next) for each column c.
 
-    Rows are ordered per ``key`` by ``order_cols``; the first order column is
-    the time used to bucket hot keys.  ``hot_keys`` is a one-column DataFrame
-    of keys to split; without it the plain window is used.
+    Rows are ordered per ``key`` by ``order_cols``, of which the first is a time.
     """
-    out_cols = [prev_name(c, i) for c in cols for i in range(1, n_prev + 1)] + [
-        next_name(c, i) for c in cols for i in range(1, n_next + 1)
-    ]
-
-    def neighbours(w: Window) -> list[Column]:
-        return [F.lag(c, i).over(w).alias(prev_name(c, i)) for c in cols for i in range(1, n_prev + 1)] + [
-            F.lead(c, i).over(w).alias(next_name(c, i)) for c in cols for i in range(1, n_next + 1)
-        ]
+    base_cols = df.columns
+    back = [(c, i) for c in cols for i in range(1, n_prev + 1)]
+    ahead = [(c, i) for c in cols for i in range(1, n_next + 1)]
+    out_cols = [prev_name(*x) for x in back] + [next_name(*x) for x in ahead]
 
-    if hot_keys is None:
-        w = Window.partitionBy(key).orderBy(*order_cols)
-        return df.select("*", *neighbours(w))
+    def neighbours(w: Window, prefix: str = "") -> list[Column]:
+        return [F.lag(*x).over(w).alias(prefix + prev_name(*x)) for x in back] + [F.lead(*x).over(w).alias(prefix + next_name(*x)) for x in ahead]
 
-    base_cols = df.columns
-    marked = _mark_hot(df, key, hot_keys).withColumn(
-        "_bucket", F.when(F.col("_hot"), _bucket(F.col(order_cols[0]), bucket_seconds)).otherwise(F.lit(0))
-    )
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
     whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    w1 = marked.select(
-        "*",
-        *neighbours(in_bucket),
-        F.row_number().over(in_bucket).alias("_rn"),
-        F.count(F.lit(1)).over(whole_bucket).alias("_cnt"),
-    ).withColumn("_rn_desc", F.col("_cnt") - F.col("_rn") + 1)
+    placed = df.withColumn("_bucket", _bucket(F.col(order_cols[0]), BUCKET_SECONDS)).select(
+        "*", *neighbours(in_bucket), F.row_number().over(in_bucket).alias("_from_start"), F.count(F.lit(1)).over(whole_bucket).alias("_rows"),
+    ).withColumn("_from_end", F.col("_rows") - F.col("_from_start") + 1)
     m = max(n_prev, n_next)
-    is_edge = F.col("_hot") & ((F.col("_rn") <= m) | (F.col("_rn_desc") <= m))
-    inner = w1.where(~is_edge).select(*base_cols, *out_cols)
+    is_edge = (F.col("_from_start") <= m) | (F.col("_from_end") <= m)
 
-    edges = w1.where(is_edge)
     across = Window.partitionBy(key).orderBy(*order_cols)
-    stitched = edges.select(
-        *base_cols,
-        "_rn",
-        "_rn_desc",
-        *[F.col(c).alias("_in_" + c) for c in out_cols],
-        *[F.lag(c, i).over(across).alias("_x_" + prev_name(c, i)) for c in cols for i in range(1, n_prev + 1)],
-        *[F.lead(c, i).over(across).alias("_x_" + next_name(c, i)) for c in cols for i in range(1, n_next + 1)],
-    )
-    fixed = [
-        F.when(F.col("_rn") <= n_prev, F.col("_x_" + prev_name(c, i))).otherwise(F.col("_in_" + prev_name(c, i))).alias(
-            prev_name(c, i)
-        )
-        for c in cols
-        for i in range(1, n_prev + 1)
-    ] + [
-        F.when(F.col("_rn_desc") <= n_next, F.col("_x_" + next_name(c, i))).otherwise(
-            F.col("_in_" + next_name(c, i))
-        ).alias(next_name(c, i))
-        for c in cols
-        for i in range(1, n_next + 1)
-    ]
-    return inner.unionByName(stitched.select(*base_cols, *fixed))
-
-
-def other_value_within(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    value: str,
-    seconds: int,
-    hot_keys: DataFrame | None = None,
-    out: str = "other_within",
-) -> DataFrame:
+    stitched = placed.where(is_edge).select("*", *neighbours(across, "_across_"))
+
+    def right(name: str, beyond: Column) -> Column:
+        return F.when(beyond, F.col("_across_" + name)).otherwise(F.col(name)).alias(name)
+
+    fixed = [right(prev_name(*x), F.col("_from_start") <= n_prev) for x in back] + [right(next_name(*x), F.col("_from_end") <= n_next) for x in ahead]
+    return placed.where(~is_edge).select(*base_cols, *out_cols).unionByName(stitched.select(*base_cols, *fixed))
+
+
+def other_value_within(df: DataFrame, key: str, ts: str, value: str, seconds: int, out: str = "other_within") -> DataFrame:
     """Flag rows for which the same key has a row in [ts - seconds, ts] with a different ``value``.
 
-    Computed as min/max of the value over a range frame.  Hot keys are split
-    into buckets of ``seconds + 1`` and every hot row is also copied, as
-    context only, into the next bucket, so each frame lies inside one
-    (key, bucket) partition; only hot rows are copied.
+    Computed as min/max of the value over a range frame.  Rows in the last
+    ``seconds`` of a time bucket are also copied, as context only, into the
+    next one, so that each frame lies inside one (key, bucket) partition.
     """
-    width = seconds + 1
-    marked = _mark_hot(df, key, hot_keys).withColumn("_sec", wall_seconds(F.col(ts)))
-    own_bucket = F.when(F.col("_hot"), F.floor(F.col("_sec") / F.lit(width))).otherwise(F.lit(0))
-    own = marked.withColumn("_bucket", own_bucket).withColumn("_own", F.lit(True))
-    halo = marked.where("_hot").withColumn("_bucket", own_bucket + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(halo)
+    own = df.withColumn("_sec", wall_seconds(F.col(ts))).withColumn("_bucket", _bucket(F.col(ts), BUCKET_SECONDS)).withColumn("_own", F.lit(True))
+    late = own.where(F.col("_sec") + seconds >= (F.col("_bucket") + 1) * BUCKET_SECONDS)
+    both = own.unionByName(late.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False)))
     frame = Window.partitionBy(key, "_bucket").orderBy("_sec").rangeBetween(-seconds, 0)
-    flagged = both.select(
-        "*",
-        F.min(value).over(frame).alias("_lo"),
-        F.max(value).over(frame).alias("_hi"),
-    ).where("_own")
-    return flagged.withColumn(out, (F.col("_lo") != F.col(value)) | (F.col("_hi") != F.col(value))).drop(
-        "_hot", "_sec", "_bucket", "_own", "_lo", "_hi"
-    )
-
-
-def hot_keys_by_count(df: DataFrame, key: str, threshold: int) -> DataFrame:
-    """Keys with more than ``threshold`` rows; at most rows/threshold of them, so safe to broadcast."""
-    return df.groupBy(key).count().where(F.col("count") > threshold).select(key)
+    flagged = both.select("*", F.min(value).over(frame).alias("_lo"), F.max(value).over(frame).alias("_hi")).where("_own")
+    return flagged.withColumn(out, (F.col("_lo") != F.col(value)) | (F.col("_hi") != F.col(value))).drop("_sec", "_bucket", "_own", "_lo", "_hi")

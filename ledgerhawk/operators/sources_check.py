@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhawk.functions import blank_to_null, change_time, file_day, phone_digits, trim_key
+from ledgerhawk.functions import change_time, file_day, phone_digits, trim_key
 from ledgerhawk.operators.history import TERMINAL_ATTRS, extract_changed
 
 
@@ -76,7 +76,7 @@ def deleted_keys(client_dumps, account_dumps, card_dumps, terminal_snapshots) ->
 def snapshot_diff(terminal_snapshots: DataFrame) -> DataFrame:
     """New, removed and changed terminals between consecutive snapshot files."""
     rows = terminal_snapshots.select(
-        "terminal_id", *[blank_to_null(a).alias(a) for a in TERMINAL_ATTRS], file_day("source_file").alias("day")
+        "terminal_id", *TERMINAL_ATTRS, file_day("source_file").alias("day")
     ).where(F.col("terminal_id").isNotNull() & F.col("day").isNotNull()).distinct()
     listing = rows.groupBy("terminal_id", "day").agg(
         F.sort_array(F.collect_set(F.struct(*TERMINAL_ATTRS))).alias("listing")

@@ -52,10 +52,10 @@ def parse_lines(feed: DataFrame) -> DataFrame:
 def rank_copies(lines: DataFrame) -> DataFrame:
     """Number the valid copies of each trans_id: 1 is the copy that is loaded.
 
-    The earliest file day wins, then the file name, then the lowest line number.
+    The earliest file day wins, then the lowest line number, then the file name.
     The shuffle is by trans_id, whose copies are few, so it cannot be skewed.
     """
-    order = Window.partitionBy("trans_id").orderBy("load_date", "source_file", "line_no")
+    order = Window.partitionBy("trans_id").orderBy("load_date", "line_no", "source_file")
     return lines.where("valid").withColumn("copy_rank", F.row_number().over(order))
 
 

@@ -89,17 +89,17 @@ def _default_cutoff():
 
 def fraud_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return rules.fraud_labels(w.enriched, _default_cutoff(), w.hot_clients)
+    return rules.fraud_labels(w.enriched, _default_cutoff())
 
 
 def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return rules.fraud_report(w.enriched, _default_cutoff(), w.hot_clients)
+    return rules.fraud_report(w.enriched, _default_cutoff())
 
 
 def fraud_report_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return rules.fraud_report_spec(w.enriched, _default_cutoff(), 4, w.hot_clients)
+    return rules.fraud_report_spec(w.enriched, _default_cutoff(), 4)
 
 
 def fraud_passport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,27 +112,27 @@ def fraud_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_city_hop(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return rules.city_hops(w.enriched, w.hot_clients)
+    return rules.city_hops(w.enriched)
 
 
 def fraud_amount_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return rules.amount_guesses(w.enriched, w.hot_clients)
+    return rules.amount_guesses(w.enriched)
 
 
 def fraud_city_hop_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return rules.city_hop_spec_flags(w.enriched, w.hot_clients)
+    return rules.city_hop_spec_flags(w.enriched)
 
 
 def fraud_amount_guess_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return rules.amount_guesses_spec(w.enriched, 4, w.hot_clients)
+    return rules.amount_guesses_spec(w.enriched, 4)
 
 
 def transaction_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return rules.transaction_neighbours(w.enriched, w.hot_clients)
+    return rules.transaction_neighbours(w.enriched)
 
 
 # -- activity -----------------------------------------------------------------------
@@ -199,7 +199,7 @@ def approx_heavy_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(w: Warehouse) -> DataFrame:
-    return rules.fraud_labels(w.enriched, _default_cutoff(), w.hot_clients)
+    return rules.fraud_labels(w.enriched, _default_cutoff())
 
 
 def client_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def client_fraud_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    labelled = rules.label(w.enriched, _default_cutoff(), w.hot_clients).where(F.col("rule").isNotNull())
+    labelled = rules.label(w.enriched, _default_cutoff()).where(F.col("rule").isNotNull())
     return labelled.groupBy(F.to_date("trans_date").alias("day"), "terminal_city", "rule").agg(
         F.count(F.lit(1)).alias("labelled")
     )
@@ -224,7 +224,7 @@ def fraud_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_hop_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
-    return rules.city_hops(w.enriched, w.hot_clients).groupBy("terminal_city", "next_city").agg(
+    return rules.city_hops(w.enriched).groupBy("terminal_city", "next_city").agg(
         F.count(F.lit(1)).alias("hops"), F.count_distinct("client_id").alias("clients")
     )
 
@@ -346,8 +346,8 @@ def missed_fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     w = warehouse(spark, data_dir)
     flagged = (
         _labels(w).select("trans_id")
-        .unionByName(rules.city_hop_spec_flags(w.enriched, w.hot_clients).select("trans_id"))
-        .unionByName(rules.amount_guesses_spec(w.enriched, 4, w.hot_clients).select("trans_id"))
+        .unionByName(rules.city_hop_spec_flags(w.enriched).select("trans_id"))
+        .unionByName(rules.amount_guesses_spec(w.enriched, 4).select("trans_id"))
         .distinct()
     )
     return verdicts.missed_fraud(w.facts, verdicts.latest_verdicts(w.src.analyst_verdicts), flagged)
@@ -381,12 +381,12 @@ def accumulate_fraud_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the daily loads mid-run twice, restart from storage each time, and return the final mart."""
+    """Stop the daily loads three times, restart from storage each time, and return the final mart."""
     from ledgerhawk.plans import daily
 
     store = _run_store(spark, "resume")
     days = [r.business_day for r in daily.business_calendar(read_sources(spark, data_dir))]
-    stops = {(days[len(days) // 3], "history/clients"), (days[(2 * len(days)) // 3], "mart")}
+    stops = {(days[len(days) // 3], "history/clients"), (days[(2 * len(days)) // 3], "watermarks"), (days[-1], "mart")}
 
     def stop_once(step, day):
         if (day, step) in stops:
@@ -434,7 +434,7 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = standing.where(F.col("verdict").isin("fraud", "legit")).select(
         "trans_id", (F.col("verdict") == "fraud").cast("double").alias("label")
     )
-    feats = scoring.transaction_features(w.enriched, anomaly.card_spend_anomaly(w.facts, w.terminal_history), w.hot_clients)
+    feats = scoring.transaction_features(w.enriched, anomaly.card_spend_anomaly(w.facts, w.terminal_history))
     from ledgerhawk.session import scratch_dir
 
     out = scratch_dir(spark, "fraud-scores")
@@ -444,7 +444,7 @@ def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_mart_rows(w: Warehouse) -> DataFrame:
     """The mart's content computed in one pass: the coded report judging documents at each row's own time."""
-    return rules.fraud_report(w.enriched, F.col("trans_date"), w.hot_clients)
+    return rules.fraud_report(w.enriched, F.col("trans_date"))
 
 
 def daily_fraud_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 :class:`Warehouse` derives, on first use, every table of the model from the
 raw inputs: transaction facts and quarantine, the file calendar, the blacklist
-facts, the four type-2 histories, the point-in-time enrichment and the set of
-hot clients.  Nothing is computed until a job asks for a result; a job that
+facts, the four type-2 histories and the point-in-time enrichment.  Nothing is computed until a job asks for a result; a job that
 needs only the facts never builds a history.
 """
 
@@ -12,16 +11,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerhawk.functions import trim_key
 from ledgerhawk.operators import asof, blacklist, history, transactions
 from ledgerhawk.session import ensure_checkpoint_dir
 from ledgerhawk.sources.tables import Sources
 
-HOT_SHARE = 0.01        # a client with 1% of all transactions is split into time buckets
-HOT_MIN_ROWS = 1000     # ... provided it has at least this many
-
 
 class Warehouse:
     """Derived tables of the warehouse model.
@@ -32,16 +26,8 @@ class Warehouse:
     re-deriving them; this keeps plans small and cuts lineage.
     """
 
-    def __init__(
-        self,
-        sources: Sources,
-        hot_share: float = HOT_SHARE,
-        hot_min_rows: int = HOT_MIN_ROWS,
-        materialize: bool = True,
-    ):
+    def __init__(self, sources: Sources, materialize: bool = True):
         self.src = sources
-        self.hot_share = hot_share
-        self.hot_min_rows = hot_min_rows
         self.materialize = materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -103,22 +89,3 @@ class Warehouse:
             self.facts, self.card_history, self.account_history, self.client_history,
             self.terminal_history, self.blacklist_first,
         )
-
-    @cached_property
-    def hot_clients(self) -> DataFrame:
-        """Clients whose cards carry at least ``hot_share`` of all transaction lines.
-
-        Lines are counted per trimmed card on the raw feed (a partial
-        aggregation, one row per card, and an upper bound of the loaded rows)
-        and summed per client over every card the client ever held.  There are
-        at most 1 / hot_share such clients, so the result is small enough to
-        broadcast.
-        """
-        per_card = self.src.transaction_feed.groupBy(trim_key("card_num").alias("card_key")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        total = self.src.transaction_feed.count()
-        holders = self.card_timeline.where(F.col("client_id").isNotNull()).select("card_key", "client_id").distinct()
-        per_client = per_card.join(holders, "card_key").groupBy("client_id").agg(F.sum("n").alias("n"))
-        floor = max(float(self.hot_min_rows), total * self.hot_share)
-        return per_client.where(F.col("n") >= F.lit(floor)).select("client_id")

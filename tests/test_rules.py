@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 import brute
@@ -16,8 +17,7 @@ from ledgerhawk.sources.tables import read_sources
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    # A low threshold makes the busiest client take the bucketed (hot-key) path.
-    w = Warehouse(read_sources(spark, d), hot_share=0.01, hot_min_rows=100)
+    w = Warehouse(read_sources(spark, d))
     hist = {n: [tuple(r) for r in getattr(w, n).collect()]
             for n in ["card_history", "account_history", "client_history", "terminal_history"]}
     bl = pd.read_parquet(f"{d}/passport_blacklist.parquet")
@@ -33,23 +33,19 @@ COLS = ["trans_date", "amt", "card_num", "terminal", "account_num", "valid_to",
 
 def test_enrichment(case):
     w, rows = case
-    got = {r.trans_id: r.asDict() for r in w.enriched.collect()}
-    assert len(got) == len(rows)
+    found = w.enriched.collect()
+    assert len(found) == len(rows)
+    got = {r.trans_id: r.asDict() for r in found}
     for r in rows:
         assert {c: got[r["trans_id"]][c] for c in COLS} == {c: r[c] for c in COLS}
 
 
-def test_hot_path_is_taken(case):
-    w, _ = case
-    assert w.hot_clients.count() >= 1
-
-
 @pytest.mark.parametrize("spec", [False, True])
 def test_labels(case, spec):
     w, rows = case
     expected = brute.label(rows, datetime(2025, 3, 20), spec)
     cut = rules.cutoff_literal()
-    lab = rules.label_spec(w.enriched, cut, 4, w.hot_clients) if spec else rules.label(w.enriched, cut, w.hot_clients)
+    lab = rules.label_spec(w.enriched, cut, 4) if spec else rules.label(w.enriched, cut)
     got = {r.trans_id: r.rule for r in lab.where("rule is not null").select("trans_id", "rule").collect()}
     assert got == expected
 
@@ -57,20 +53,22 @@ def test_labels(case, spec):
 def test_labels_at_own_time(case):
     w, rows = case
     expected = brute.label(rows, "own")
-    lab = rules.label(w.enriched, F.col("trans_date"), w.hot_clients)
+    lab = rules.label(w.enriched, F.col("trans_date"))
     got = {r.trans_id: r.rule for r in lab.where("rule is not null").select("trans_id", "rule").collect()}
     assert got == expected
 
 
-def test_hot_and_plain_neighbours_agree(case):
+def test_neighbours_across_time_buckets(case):
     w, _ = case
-    plain = rules.transaction_neighbours(w.enriched, None)
-    split = rules.transaction_neighbours(w.enriched, w.hot_clients)
+    order = Window.partitionBy("client_id").orderBy("trans_date", "trans_id")
+    known = w.enriched.where("client_id is not null")
+    plain = known.select("trans_id", F.lead("terminal_city").over(order), F.lag("amt", 1).over(order), F.lag("amt", 2).over(order))
+    split = rules.transaction_neighbours(w.enriched).select("trans_id", "next_city", "prev_amt", "prev2_amt")
     assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
 
 
 def test_report_keeps_blanks_in_names(case):
     w, _ = case
-    rep = rules.fraud_report(w.enriched, rules.cutoff_literal(), w.hot_clients)
+    rep = rules.fraud_report(w.enriched, rules.cutoff_literal())
     unknown = rep.where(F.col("passport").isNull()).select("fio").distinct().collect()
     assert all(r.fio == "  " for r in unknown)
