@@ -120,7 +120,7 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) ->
             gain = (log(rows) - log(table)).sum(axis=1) + (log(columns) - log(table)).sum(axis=0)
             gain -= log(diagonal + after) + log(diagonal + before) - log(diagonal)
             gain += log(diagonal + after + before + own)
-            gain -= log(sums[0] + left[u]) - log(sums[0]) + log(sums[1] + right[u]) - log(sums[1]) + log(diagonal)
+            gain -= log(sums[0] + left[u]) - log(sums[0]) + log(sums[1] + right[u]) - log(sums[1])
             new = int(np.argmax(gain))
             if gain[new] <= gain[old] + 1e-9:
                 new = old
