@@ -41,7 +41,7 @@ def test_card_of_a_deleted_client_keeps_its_client_id(spark):
 def test_snapshot_diff_tells_empty_from_missing(spark):
     rows = [("t1", "POS", "", "a", "terminals_01032025.xlsx"), ("t1", "POS", None, "a", "terminals_02032025.xlsx")]
     diff = sources_check.snapshot_diff(spark.createDataFrame(rows, "terminal_id string, terminal_type string, terminal_city string, terminal_address string, source_file string"))
-    assert diff.count() == 1
+    assert [r.change for r in diff.orderBy("business_day").collect()] == ["new", "changed"]
 
 
 def test_keys_that_differ_in_blanks_have_one_timeline(spark):
