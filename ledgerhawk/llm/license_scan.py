@@ -17,6 +17,7 @@ from ledgerhawk.llm.license_texts import PHRASES, TEXTS
 from ledgerhawk.llm.text import let, split_words, window_hashes
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASE_RUN, TEXT_RUN = 2, 5
 #: Diagonals so near to the one before belong to one copy.
 NEAR = 3
@@ -29,12 +30,14 @@ def license_words(text: Column) -> Column:
     return split_words(F.lower(F.coalesce(text.cast("string"), F.lit(""))), SEPARATORS, None)
 
 
-def runs(words: Column, *widths: int) -> Column:
-    """The hashes of all runs of each width with their position."""
-    def placed(width: int) -> Column:
-        return F.transform(window_hashes(words, width), lambda h, i: F.struct(h.alias("hash"), i.alias("at"), F.lit(width).alias("run")))
+def runs(words: Column) -> Column:
+    """The hashes of all short runs of words, then those of all long ones; their lengths keep them apart."""
+    return F.concat(window_hashes(words, PHRASE_RUN), window_hashes(words, TEXT_RUN))
 
-    return F.concat(*map(placed, widths))
+
+def short_runs(words: Column) -> Column:
+    """How many of the runs are short."""
+    return F.greatest(F.size(words) - PHRASE_RUN + 1, F.lit(0))
 
 
 def template_runs(spark: SparkSession) -> DataFrame:
@@ -44,15 +47,19 @@ def template_runs(spark: SparkSession) -> DataFrame:
     )]
     templates = spark.createDataFrame(listed, "template int, label string, text string, exact boolean, run int")
     placed = templates.withColumn("words", license_words(F.col("text"))).withColumn("length", F.size("words"))
-    found = F.inline(let(F.col("words"), lambda w: runs(w, PHRASE_RUN, TEXT_RUN)))
-    return placed.select("template", "label", "exact", "length", F.col("run").alias("own"), found).where("run = own").drop("own").withColumnRenamed("at", "template_at")
+    columns = ("template", "label", "exact", "length", "run")
+    return placed.select(*columns, F.posexplode(window_hashes(F.col("words"), PHRASE_RUN)).alias("template_at", "hash")).where("exact").unionByName(
+        placed.select(*columns, F.posexplode(window_hashes(F.col("words"), TEXT_RUN)).alias("template_at", "hash")).where("not exact")
+    )
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
     """Copies of the templates in ``docs`` (doc_id, text): doc_id, label, exact, first_word and the share covered."""
-    exploded = docs.select("doc_id", F.inline(let(license_words(F.col("text")), lambda w: runs(w, PHRASE_RUN, TEXT_RUN))))
-    votes = exploded.join(F.broadcast(template_runs(docs.sparkSession)), ["hash", "run"]).groupBy(
-        "doc_id", "template", "label", "exact", "length", "run", (F.col("at") - F.col("template_at")).alias("diagonal")
+    hashed = let(license_words(F.col("text")), lambda w: F.struct(short_runs(w).alias("short"), runs(w).alias("hashes")))
+    exploded = docs.select("doc_id", hashed.alias("runs")).select("doc_id", "runs.short", F.posexplode("runs.hashes").alias("nth", "hash"))
+    at = F.when(F.col("exact"), F.col("nth")).otherwise(F.col("nth") - F.col("short"))
+    votes = exploded.join(F.broadcast(template_runs(docs.sparkSession)), "hash").groupBy(
+        "doc_id", "template", "label", "exact", "length", "run", (at - F.col("template_at")).alias("diagonal")
     ).agg(F.collect_set("template_at").alias("places"))
     phrases = votes.where(F.col("exact") & (F.size("places") == F.col("length") - F.col("run") + 1)).select(
         "doc_id", "label", "exact", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("covered")
@@ -77,7 +84,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     empty text has no words and no labels.  Rows that repeat a doc_id are one
     document, whose words and places are those of all its distinct texts.
     """
-    counted = docs.select("doc_id", F.size(license_words(F.col("text"))).cast("bigint").alias("n_words"))
+    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"))
     exact = F.col("exact")
     found = find_copies(docs.select("doc_id", "text")).groupBy("doc_id").agg(
         F.count(F.when(exact, 1)).alias("n_base"),
