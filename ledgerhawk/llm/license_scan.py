@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.llm.license_texts import PHRASES, TEXTS
 from ledgerhawk.llm.text import let, split_words, window_hashes
+from ledgerhawk.session import ensure_checkpoint_dir
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -55,12 +56,13 @@ def template_runs(spark: SparkSession) -> DataFrame:
 
 def find_copies(docs: DataFrame) -> DataFrame:
     """Copies of the templates in ``docs`` (doc_id, text): doc_id, label, exact, first_word and the share covered."""
+    ensure_checkpoint_dir(docs.sparkSession)
     hashed = let(license_words(F.col("text")), lambda w: F.struct(short_runs(w).alias("short"), runs(w).alias("hashes")))
     exploded = docs.select("doc_id", hashed.alias("runs")).select("doc_id", "runs.short", F.posexplode("runs.hashes").alias("nth", "hash"))
     at = F.when(F.col("exact"), F.col("nth")).otherwise(F.col("nth") - F.col("short"))
     votes = exploded.join(F.broadcast(template_runs(docs.sparkSession)), "hash").groupBy(
         "doc_id", "template", "label", "exact", "length", "run", (at - F.col("template_at")).alias("diagonal")
-    ).agg(F.collect_set("template_at").alias("places"))
+    ).agg(F.collect_set("template_at").alias("places")).checkpoint()  # the few votes; else the texts are hashed again for each use
     phrases = votes.where(F.col("exact") & (F.size("places") == F.col("length") - F.col("run") + 1)).select(
         "doc_id", "label", "exact", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("covered")
     )
