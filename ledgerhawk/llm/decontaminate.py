@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerhawk.llm.text import let, split_words, window_hashes
 
 WINDOW_WORDS = 8
+PIECE_WINDOWS = 32
 #: The share of an item's windows that a document must hold.
 LEAST_SHARE = 0.5
 #: Benchmarks of up to so many windows (24 MB) are sent to every executor; larger ones are joined by a shuffle.
@@ -45,15 +46,29 @@ def template_word(word: Column) -> Column:
     return F.when(word < ":", F.when(word >= "0", "<number>").otherwise("<name>")).when(word.isin(*UNITS), "<unit>").otherwise(word)
 
 
+def pieces(words: Column) -> Column:
+    """``words`` in overlapping pieces of PIECE_WINDOWS windows, each with the place where it starts.
+
+    The row of a window holds its piece, not the whole text, so that work and
+    memory grow in line with a text's length.
+    """
+    def cut(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS, F.lit(PIECE_WINDOWS))
+        length = PIECE_WINDOWS + WINDOW_WORDS - 1
+        return F.when(F.size(words) >= WINDOW_WORDS, F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice(words, s + 1, length).alias("words"))))
+
+    return let(words, cut)
+
+
 def template_windows(texts: DataFrame, *keep: str) -> DataFrame:
-    """A row for each window of ``texts``: its template's hash, its position and the values in its slots."""
-    words = texts.select(*keep, marked_words(F.col("text")).alias("words"))
-    hashes = let(F.col("words"), lambda w: window_hashes(F.transform(w, template_word), WINDOW_WORDS))
-    return words.select(*keep, "words", F.posexplode(hashes).alias("at", "hash"))
+    """A row for each window of ``texts``: its template's hash, its place ``at`` in the text, and its piece with its place there."""
+    cut = texts.select(*keep, F.inline(pieces(marked_words(F.col("text")))))
+    hashes = window_hashes(F.transform("words", template_word), WINDOW_WORDS)
+    return cut.select(*keep, "start", "words", F.posexplode(hashes).alias("within", "hash")).withColumn("at", F.col("start") + F.col("within"))
 
 
 def slots() -> Column:
-    return F.filter(F.slice("words", F.col("at") + 1, WINDOW_WORDS), is_slot)
+    return F.filter(F.slice("words", F.col("within") + 1, WINDOW_WORDS), is_slot)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -33,13 +33,16 @@ def split_words(text: Column, between: str = BETWEEN_WORDS, ends: str | None = B
 
 
 def window_hashes(words: Column, width: int) -> Column:
-    """A 64-bit hash of each run of ``width`` words, in order; empty if there are fewer words."""
-    def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-        return F.when(
-            F.size(words) >= width,
-            let(F.transform(words, lambda w: F.xxhash64(w)),
-                lambda ids: F.transform(starts, lambda i: F.xxhash64(F.slice(ids, i, width)))),
-        ).otherwise(F.array().cast("array<bigint>"))
-
-    return let(words, hashed)
+    """A 64-bit hash of each run of ``width`` words, in order; empty if there are fewer words.
+
+    A run's hash combines those of the two shorter runs that begin and end it,
+    so the work for a word grows with the logarithm of the width.
+    """
+    def longer(runs: Column, step: int) -> Column:
+        return let(runs, lambda r: F.transform(r, lambda h, i: F.xxhash64(h, F.get(r, i + step))))
+
+    runs, reach = F.transform(words, lambda w: F.xxhash64(w)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        runs, reach = longer(runs, step), reach + step
+    return let(runs, lambda r: F.slice(r, 1, F.greatest(F.size(r) - width + 1, F.lit(0))))
