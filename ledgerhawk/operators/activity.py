@@ -175,8 +175,7 @@ def heavy_terminals(facts: DataFrame, share: float = 0.01) -> DataFrame:
     beyond that; the answer, at most 1 / share terminals, is exact.
     """
     per = facts.groupBy("terminal").agg(F.count(F.lit(1)).alias("n"))
-    # One row per terminal: the total over that small table needs no join.
-    total = F.sum("n").over(Window.partitionBy())
+    total = per.agg(F.sum("n")).scalar()
     return (
         per.select("terminal", (F.col("n") / total).alias("est_share"))
         .where(F.col("terminal").isNotNull() & (F.col("est_share") >= F.lit(share)))

@@ -265,6 +265,35 @@ def _same_attrs(prefix_a: str, prefix_b: str) -> Column:
     return cond
 
 
+def _exact_snapshot_replay(listing: DataFrame, clocks: list[tuple]) -> DataFrame:
+    """Apply the snapshots one by one for each terminal of ``listing``, exactly as the daily load would.
+
+    Used only for terminals whose versions come out of order because a later
+    day has an earlier or equal run clock.  A terminal has one row per run.
+    """
+    key = TERMINAL_KEY
+    schema = listing.select(key, *TERMINAL_ATTRS).schema
+    schema = schema.add("effective_from_dt", T.TimestampNTZType()).add("deleted_flg", T.IntegerType())
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        by_run = {int(r["run_idx"]): r for r in pdf.to_dict("records")}
+        versions: dict[pd.Timestamp, tuple[tuple, int]] = {}
+        for run_idx, clock in clocks:
+            row = by_run.get(run_idx)
+            attrs, deleted = versions[max(versions)] if versions else (None, 1)
+            if row is None:
+                new = None if deleted else (attrs, 1)
+            else:
+                listed = tuple(row[a] for a in TERMINAL_ATTRS)
+                new = (listed, 0) if row["n_rows"] == 1 and (deleted or listed != attrs) else None
+            if new is not None:
+                versions.setdefault(pd.Timestamp(clock), new)
+        out = [(pdf[key].iloc[0], *attrs, start, deleted) for start, (attrs, deleted) in versions.items()]
+        return pd.DataFrame(out, columns=schema.names)
+
+    return listing.select(key, *TERMINAL_ATTRS, "n_rows", "run_idx").groupBy(key).applyInPandas(replay, schema)
+
+
 def replay_snapshot_history(terminal_snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
     """Terminal history left by applying every snapshot file in day order.
 
@@ -274,6 +303,8 @@ def replay_snapshot_history(terminal_snapshots: DataFrame, calendar: DataFrame)
     previous one: a new or changed listing, a return after absence (new
     version), or a first absence after a listing (tombstone).  Only the first
     run of each absence gap matters, so absences are materialised one per gap.
+    This holds while run clocks grow from day to day; terminals with versions
+    out of order are replayed run by run.
     """
     key = TERMINAL_KEY
     runs = snapshot_runs(calendar)
@@ -308,8 +339,15 @@ def replay_snapshot_history(terminal_snapshots: DataFrame, calendar: DataFrame)
         *[F.when(tombstone, F.col("p_" + a)).otherwise(F.col(a)).alias(a) for a in TERMINAL_ATTRS],
         "effective_from_dt",
         F.when(tombstone, 1).otherwise(0).alias("deleted_flg"),
+        "run_idx",
     )
-    return with_validity(versions, key)
+    clocks = [tuple(r) for r in runs.select("run_idx", "run_clock").orderBy("run_idx").collect()]
+    if all(earlier < later for (_, earlier), (_, later) in zip(clocks, clocks[1:])):
+        return with_validity(versions.drop("run_idx"), key)
+    versions = _materialize(versions.withColumn("late", F.lag("effective_from_dt").over(by_run) >= F.col("effective_from_dt")))
+    disordered = versions.where("late").select(key).distinct()
+    exact = _exact_snapshot_replay(listing.join(disordered, key, "left_semi"), clocks)
+    return with_validity(versions.drop("run_idx", "late").join(disordered, key, "left_anti").unionByName(exact), key)
 
 
 # ---------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhawk.operators import activity, history, history_views, identity, rules, sources_check, transactions, verdicts
+from ledgerhawk.operators import activity, history, history_views, identity, investigation, rules, sources_check, transactions, verdicts
 from ledgerhawk.operators.blacklist import blacklist_status as _blacklist_status
 from ledgerhawk.plans.warehouse import Warehouse
 from ledgerhawk.sources.tables import read_sources
@@ -353,6 +353,19 @@ def missed_fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.missed_fraud(w.facts, verdicts.latest_verdicts(w.src.analyst_verdicts), flagged)
 
 
+def build_fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysts' worklist: each client's findings, judged at their own time, as cases with their review state."""
+    w = warehouse(spark, data_dir)
+    findings = rules.label(w.enriched, F.col("trans_date")).where(F.col("rule").isNotNull())
+    return investigation.fraud_cases(findings, verdicts.latest_verdicts(w.src.analyst_verdicts))
+
+
+def find_compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terminals where the data of cards that were defrauded later may have been stolen."""
+    w = warehouse(spark, data_dir)
+    return investigation.compromise_points(w.facts, verdicts.latest_verdicts(w.src.analyst_verdicts))
+
+
 # -- daily load and the fraud mart ------------------------------------------------------
 
 

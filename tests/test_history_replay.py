@@ -1,6 +1,7 @@
 """The histories equal a literal day-by-day replay, and the daily step reaches the same state."""
 
 import os
+from datetime import date, datetime
 
 import pandas as pd
 import pytest
@@ -63,3 +64,17 @@ def test_daily_steps_equal_replay(spark, sf0001):
         mark = F.lit(wm.first().last_update).cast("timestamp_ntz")
     got = _norm(tuple(r) for r in history.with_validity(versions, spec.key).collect())
     assert got == _norm(tuple(r) for r in w.account_history.collect())
+
+
+@pytest.mark.parametrize("clocks", [(10, 10, 12, 13), (10, 14, 12, 13), (10, 11, 12, 13)])
+def test_terminal_history_with_run_clocks_out_of_order(spark, clocks):
+    """Later days may have an equal or an earlier run clock; the rows are made up for the test."""
+    listings = [[("t1", "a"), ("t2", "a")], [("t1", "b"), ("t2", "a")], [("t2", "a")], [("t1", "b"), ("t2", None)]]
+    rows = [(k, "POS", "city", address, f"terminals_0{day}032025.xlsx") for day, listed in enumerate(listings, 1) for k, address in listed]
+    names = ["terminal_id", "terminal_type", "terminal_city", "terminal_address", "source_file"]
+    days = {date(2025, 3, day): datetime(2025, 3, clock) for day, clock in enumerate(clocks, 1)}
+    calendar = spark.createDataFrame([(d, c, "file") for d, c in days.items()], "business_day date, run_clock timestamp_ntz, terminals_file string")
+    snapshots = spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+    got = [tuple(r) for r in history.replay_snapshot_history(snapshots, calendar).collect()]
+    assert len(got) == len({(r[0], r[4]) for r in got})
+    assert _norm(got) == _norm(brute.terminal_history(pd.DataFrame(rows, columns=names), days))
