@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: The logarithm of the number of registers in a sketch of distinct values.
+SKETCH_BITS = 14
 
 
 def _success() -> Column:
@@ -155,16 +157,21 @@ def approx_amount_quantiles(facts: DataFrame, accuracy: int = 20000) -> DataFram
     )
 
 
-def approx_distinct_cards_per_terminal_day(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
+def _estimated_distinct(column: str) -> Column:
+    """Distinct values with an error near one percent; the sketch of a small group stays small."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double")
+
+
+def approx_distinct_cards_per_terminal_day(facts: DataFrame) -> DataFrame:
     return facts.groupBy("terminal", F.to_date("trans_date").alias("day")).agg(
-        F.approx_count_distinct("card_num", rsd).cast("double").alias("est_cards")
+        _estimated_distinct("card_num").alias("est_cards")
     )
 
 
-def approx_distinct_clients_per_city_day(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_clients_per_city_day(enriched: DataFrame) -> DataFrame:
     return enriched.where(F.col("client_id").isNotNull()).groupBy(
         "terminal_city", F.to_date("trans_date").alias("day")
-    ).agg(F.approx_count_distinct("client_id", rsd).cast("double").alias("est_clients"))
+    ).agg(_estimated_distinct("client_id").alias("est_clients"))
 
 
 def heavy_terminals(facts: DataFrame, share: float = 0.01) -> DataFrame:

@@ -20,7 +20,7 @@ def test_matches_leave_one_out(spark, scale):
     expected = {}
     for group in by_card.values():
         for r in group:
-            others = [o for o in group if o is not r]
+            others = [o for o in group if o is not r and r["card_num"] is not None]
             x = math.log1p(float(r["amt"]))
             if not others:
                 z, cs, hs = 0.0, 1.0, 1.0

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from ledgerhawk.operators import activity, history_views, sources_check
+from ledgerhawk.operators import activity, anomaly, history_views, sources_check
 
 JAN, FEB, MAR = datetime(2025, 1, 1), datetime(2025, 2, 1), datetime(2025, 3, 1)
 FACTS = "trans_id string, trans_date timestamp_ntz, card_num string, terminal string, amt int"
@@ -69,3 +69,9 @@ def test_monthly_summary_and_reject_rate(spark):
     enriched = spark.createDataFrame(given, "client_id string, trans_date timestamp_ntz, oper_result string, amt int, terminal_city string, card_num string, terminal_type string")
     assert rows(activity.client_monthly_summary(enriched)) == [("c1", FEB.date(), 1, 1, 1, 0, 1), ("c1", MAR.date(), 2, 1, 5, 2, 1)]
     assert rows(activity.reject_rate_by_terminal_type(enriched)) == [(FEB.date(), None, 2, 1, 0.5), (MAR.date(), "ATM", 2, 1, 0.5)]
+
+
+def test_rows_without_a_card_are_not_compared(spark):
+    facts = spark.createDataFrame([("a", MAR, None, "t1", 1), ("b", MAR, None, "t1", 900), ("c", FEB, "k1", "t1", 5)], FACTS)
+    terminals = spark.createDataFrame([("t1", "ATM", "A", JAN)], "terminal_id string, terminal_type string, terminal_city string, effective_from_dt timestamp_ntz")
+    assert rows(anomaly.card_spend_anomaly(facts, terminals).select("trans_id", "anomaly_score")) == [("a", 0.0), ("b", 0.0), ("c", 0.0)]
