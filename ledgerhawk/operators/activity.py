@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: The logarithm of the number of registers in a sketch of distinct values.
 SKETCH_BITS = 14
+#: Percentiles are first looked for in ranges of amounts of this width.
+RANGE_WIDTH = 1000
 
 
 def _success() -> Column:
@@ -131,15 +133,20 @@ def top_cards_by_spend_per_city(enriched: DataFrame, k: int = 3) -> DataFrame:
 def amount_percentiles(facts: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
     """Exact percentiles: the least amount with at least q of the group's rows at or below it.
 
-    Rows are first reduced to one count per (oper_type, amount); the running
-    count then runs over distinct amounts, so the window holds at most the
-    number of distinct cent values of a type, never the rows themselves.
+    Rows are first reduced to one count per (oper_type, amount), and these to
+    one per range of amounts.  A running count over the few ranges says how
+    many rows lie before each; within a range, the count runs on from there.
+    So no task sees more distinct amounts of a type than one range holds.
     """
     ok = facts.where(_success())
-    per_value = ok.groupBy("oper_type", "amt").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("oper_type").orderBy("amt").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("oper_type")
-    cum = per_value.withColumn("cum", F.sum("n").over(w)).withColumn("total", F.sum("n").over(whole))
+    per_value = ok.groupBy("oper_type", "amt").agg(F.count(F.lit(1)).alias("n")).withColumn("range", F.floor(F.col("amt") / RANGE_WIDTH))
+    whole = Window.partitionBy("kind")
+    before = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = per_value.groupBy(F.col("oper_type").alias("kind"), "range").agg(F.sum("n").alias("n"))
+    placed = ranges.select("kind", F.col("range").alias("part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.sum("n").over(whole).alias("total"))
+    w = Window.partitionBy("oper_type", "range").orderBy("amt").rowsBetween(Window.unboundedPreceding, 0)
+    same = F.col("oper_type").eqNullSafe(F.col("kind")) & F.col("range").eqNullSafe(F.col("part"))
+    cum = per_value.join(placed, same).withColumn("cum", F.col("before") + F.sum("n").over(w))
     aggs = [
         F.min(F.when(F.col("cum") >= F.lit(q) * F.col("total"), F.col("amt"))).alias(f"p{int(round(q * 100))}")
         for q in qs

@@ -68,7 +68,10 @@ def read_transaction_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_report(report: DataFrame, out_dir: str) -> None:
-    """Write report rows as headed UTF-8 text, one folder per report day; re-exporting a day replaces its files."""
+    """Write report rows as headed UTF-8 text, one folder per report day; re-exporting a day replaces its files.
+
+    Adaptive execution deals a large day out to several tasks, each with its own file.
+    """
     text = report.select(
         F.date_format("event_dt", REPORT_TIME_FORMAT).alias("event_dt"),
         "passport", "fio", "phone", "event_type",
@@ -76,7 +79,7 @@ def export_report(report: DataFrame, out_dir: str) -> None:
         F.to_date("report_dt").alias("report_day"),
     )
     (
-        text.repartition("report_day").write.partitionBy("report_day").mode("overwrite")
+        text.hint("rebalance", "report_day").write.partitionBy("report_day").mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").options(**TEXT_OPTIONS).csv(out_dir)
     )
 

@@ -75,3 +75,11 @@ def test_rows_without_a_card_are_not_compared(spark):
     facts = spark.createDataFrame([("a", MAR, None, "t1", 1), ("b", MAR, None, "t1", 900), ("c", FEB, "k1", "t1", 5)], FACTS)
     terminals = spark.createDataFrame([("t1", "ATM", "A", JAN)], "terminal_id string, terminal_type string, terminal_city string, effective_from_dt timestamp_ntz")
     assert rows(anomaly.card_spend_anomaly(facts, terminals).select("trans_id", "anomaly_score")) == [("a", 0.0), ("b", 0.0), ("c", 0.0)]
+
+
+def test_amount_percentiles_within_and_across_ranges(spark):
+    # Made-up amounts: one type's lie in three ranges, the other's in one; rejected operations don't count.
+    amounts = [5] * 5 + [1500] * 3 + [1700] + [9000]
+    facts = spark.createDataFrame([("A", "SUCCESS", x) for x in amounts] + [("B", "SUCCESS", 7), ("B", "REJECT", 1), (None, "SUCCESS", 3)],
+                                  "oper_type string, oper_result string, amt int")
+    assert rows(activity.amount_percentiles(facts)) == [("A", 10, 5, 5, 1700, 9000, 9000), ("B", 1, 7, 7, 7, 7, 7), (None, 1, 3, 3, 3, 3, 3)]
