@@ -1,10 +1,15 @@
 """Finds benchmark questions in documents, also with other numbers, names or units filled in.
 
-Numbers, names and units become typed placeholders.  Windows of the resulting
-template words are hashed and joined with those of the benchmark.  Windows that
-match at one offset belong to one copy of the item; it counts if it covers
-enough of the item and if its slots are consistent, that is, if the same value
-of the item always has the same value in the document.
+Numbers, names and units become typed placeholders, one for each whole number
+and each run of name words.  Windows of the resulting template words are hashed
+and joined with those of the benchmark.  Windows that match at one offset, or at
+neighbouring ones if words were put in or left out, belong to one copy of the
+item; it counts if it covers enough of the item and if its slots are consistent,
+that is, if the same value of the item always has the same value in the document.
+
+A capital at the start of a sentence may begin a name or any other word, so
+documents have a placeholder there.  Items are also read in lower case, to match
+documents without capitals.
 """
 
 from __future__ import annotations
@@ -27,18 +32,23 @@ UNITS = (
 )
 #: A capitalised word within a sentence; NAME marks it when letters are lower-cased.
 NAMES, NAME = r"(?<=[\p{Ll}\p{N},;]\x20)(?=\p{Lu}\p{Ll})", "\x01"
-SEPARATORS = r"[^\p{L}\p{N}\x01]+"
+#: Any other capitalised word: it starts a sentence, and may be a name.
+STARTS, START = r"(?<![\p{L}\p{N}\x01\x02])(?=\p{Lu}\p{Ll})", "\x03"
+#: What parts the digits of one number, and the words of one name; JOINT takes its place.
+IN_NUMBER, IN_NAME, JOINT = r"(?<=\p{N})[.,](?=\p{N})", r"(\p{Lu}\p{Ll}\p{L}*)[\x20\-](?=\p{Lu}\p{Ll})", "\x02"
+SEPARATORS = r"[^\p{L}\p{N}\x01-\x03]+"
 
 
 def marked_words(text: Column) -> Column:
-    """The lower-case words of a text, names with a mark before them."""
-    marked = F.lower(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), NAMES, NAME))
-    return split_words(marked, SEPARATORS, None)
+    """The lower-case words of a text, names with a mark before them; a whole number or name is one word."""
+    joined = F.regexp_replace(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), IN_NUMBER, JOINT), IN_NAME, f"$1{JOINT}")
+    marked = F.regexp_replace(F.regexp_replace(joined, NAMES, NAME), STARTS, START)
+    return split_words(F.lower(marked), SEPARATORS, None)
 
 
 def is_slot(word: Column) -> Column:
-    """Whether a marked word is a number, a name or a unit."""
-    return (word < ":") | word.isin(*UNITS)
+    """Whether a marked word is a number, a name or a unit whose value must be consistent; the start of a sentence may be no name."""
+    return ((word < ":") & ~word.startswith(START)) | word.isin(*UNITS)
 
 
 def template_word(word: Column) -> Column:
@@ -68,7 +78,14 @@ def template_windows(texts: DataFrame, *keep: str) -> DataFrame:
 
 
 def slots() -> Column:
-    return F.filter(F.slice("words", F.col("within") + 1, WINDOW_WORDS), is_slot)
+    """The window's slots in their places, null for other words."""
+    return F.transform(F.slice("words", F.col("within") + 1, WINDOW_WORDS), lambda w: F.when(is_slot(w), w))
+
+
+def item_readings(benchmark: DataFrame) -> DataFrame:
+    """Each item (item_id, text) as it is written and in lower case."""
+    readings = F.array_distinct(F.array(F.col("text").cast("string"), F.lower(F.col("text").cast("string"))))
+    return benchmark.select("item_id", "text").distinct().select("item_id", F.posexplode(readings).alias("reading", "text"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -76,26 +93,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, share (of the item's windows) and first_word (of
     the match, words counted from 0), one row for each document and item.
-    Items of fewer words than a window match nothing, nor do null or empty
-    texts.  Repeated rows of a document or an item count once.
+    A number or name counts as one word.  Items of fewer words than a window
+    match nothing, nor do null or empty texts.  Repeated rows of a document or
+    an item count once.
     """
-    items = template_windows(benchmark.select("item_id", "text").distinct(), "item_id").select(
-        "item_id", "hash", F.col("at").alias("item_at"), slots().alias("item_slots")
-    )
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("windows"))
+    item = ["item_id", "reading"]
+    items = template_windows(item_readings(benchmark), *item).select(*item, "hash", F.col("at").alias("item_at"), slots().alias("item_slots"))
+    sizes = items.groupBy(item).agg(F.countDistinct("item_at").alias("windows"))
+    items = items.join(F.broadcast(sizes), item)
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
+    offset = F.col("at") - F.col("item_at")
     hits = template_windows(docs, "doc_id").join(items, "hash").select(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("offset"), "item_at",
-        F.arrays_zip(F.col("item_slots").alias("item"), slots().alias("doc")).alias("slots"),
+        "doc_id", *item, "windows", offset.alias("offset"), "item_at",
+        F.filter(F.arrays_zip(F.col("item_slots").alias("item"), slots().alias("doc")), lambda x: x["item"].isNotNull() & x["doc"].isNotNull()).alias("slots"),
     )
-    copies = hits.groupBy("doc_id", "item_id", "offset").agg(
-        F.countDistinct("item_at").alias("matched"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
+    # Offsets of one copy are judged alone and with their neighbours: each lies in two ranges that overlap by half.
+    reach = F.ceil(F.col("windows") / 8) + 1
+    near = F.floor(F.col("offset") / reach)
+    ranges = F.array(F.struct(F.lit(True).alias("alone"), F.col("offset").alias("range")), *(F.struct(F.lit(False).alias("alone"), (near + i).alias("range")) for i in (0, 1)))
+    copies = hits.select("*", F.inline(ranges)).groupBy("doc_id", *item, "windows", "alone", "range").agg(
+        F.countDistinct("item_at").alias("matched"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+        F.min(F.struct("item_at", "offset"))["offset"].alias("offset"),
     )
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["item"])))
     return (
-        copies.where(consistent).join(sizes, "item_id")
-        .where(F.col("matched") >= LEAST_SHARE * F.col("windows"))
+        copies.where(consistent & (F.col("matched") >= LEAST_SHARE * F.col("windows")))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct((F.col("matched") / F.col("windows")).alias("share"), F.col("offset").alias("first_word"))).alias("best"))
         .select("doc_id", "item_id", "best.share", "best.first_word")
