@@ -9,7 +9,8 @@ that is, if the same value of the item always has the same value in the document
 
 A capital at the start of a sentence may begin a name or any other word, so
 documents have a placeholder there.  Items are also read in lower case, to match
-documents without capitals.
+documents without capitals.  An item that is shorter than a window says too
+little without its values, so it must occur word for word.
 """
 
 from __future__ import annotations
@@ -88,14 +89,38 @@ def item_readings(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", "text").distinct().select("item_id", F.posexplode(readings).alias("reading", "text"))
 
 
+def exact_words(text: Column) -> Column:
+    """The lower-case words of a text, without placeholders."""
+    return split_words(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+", None)
+
+
+def find_short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """The items of fewer words than a window that ``docs`` hold word for word, or None if there are no such items."""
+    whole = benchmark.where(F.size(marked_words(F.col("text"))) < WINDOW_WORDS).select("item_id", exact_words(F.col("text")).alias("words"))
+    sizes = [r.size for r in whole.select(F.size("words").alias("size")).distinct().collect() if r.size]
+    if not sizes:
+        return None
+
+    def hashes(words: Column, size: int) -> Column:
+        return F.transform(window_hashes(words, size), lambda h, i: F.struct(F.lit(size).alias("size"), h.alias("hash"), i.alias("at")))
+
+    def windows(words: Column) -> Column:
+        return let(words, lambda w: F.flatten(F.array(*(hashes(w, n) for n in sizes))))
+
+    items = whole.select("item_id", F.size("words").alias("words"), F.inline(windows(F.col("words")))).where("size = words").select("item_id", "size", "hash").distinct()
+    found = docs.select("doc_id", F.inline(windows(exact_words(F.col("text"))))).join(items, ["size", "hash"])
+    return found.groupBy("doc_id", "item_id").agg(F.lit(1.0).alias("share"), F.min("at").alias("first_word"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The benchmark items (item_id, text) that ``docs`` (doc_id, text) hold.
 
     Returns doc_id, item_id, share (of the item's windows) and first_word (of
     the match, words counted from 0), one row for each document and item.
     A number or name counts as one word.  Items of fewer words than a window
-    match nothing, nor do null or empty texts.  Repeated rows of a document or
-    an item count once.
+    match only word for word, and first_word then counts each part of a number
+    or name.  Null or empty texts match nothing.  Repeated rows of a document
+    or an item count once.
     """
     item = ["item_id", "reading"]
     items = template_windows(item_readings(benchmark), *item).select(*item, "hash", F.col("at").alias("item_at"), slots().alias("item_slots"))
@@ -117,12 +142,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.min(F.struct("item_at", "offset"))["offset"].alias("offset"),
     )
     consistent = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda x: x["item"])))
-    return (
+    found = (
         copies.where(consistent & (F.col("matched") >= LEAST_SHARE * F.col("windows")))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct((F.col("matched") / F.col("windows")).alias("share"), F.col("offset").alias("first_word"))).alias("best"))
         .select("doc_id", "item_id", "best.share", "best.first_word")
     )
+    short = find_short_items(docs, benchmark)
+    return found if short is None else found.unionByName(short)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
