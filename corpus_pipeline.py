@@ -17,8 +17,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes lines that an earlier line has already, exactly or but for one edit."""
-    return line_dedup.remove_repeated_lines(docs)
+    """Removes lines that an earlier line has already, exactly or but for one edit.
+
+    Short lines stay: brackets, headings and answers belong to their text however often they occur.
+    """
+    return line_dedup.remove_repeated_lines(docs, line_dedup.LEAST_CHARS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
