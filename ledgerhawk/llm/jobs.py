@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhawk.llm import class_model, decontaminate, jaccard_join, language_id, license_scan, line_dedup, line_quality, packing, token_count, token_files
+from ledgerhawk.llm import class_model, decontaminate, jaccard_join, language_id, license_scan, line_dedup, line_quality, packing, token_alignment, token_count, token_files, toxicity
 from ledgerhawk.session import scratch_dir
 
 
@@ -66,3 +66,14 @@ def binary_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents' token ids as binary files, reads them back and gives each document's place and digest."""
     files = token_files.write_tokens(_read(spark, folder, "documents"), scratch_dir(spark, "tokens"))
     return token_files.token_digests(token_files.read_tokens(files))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how common their links are."""
+    return token_alignment.align_tokens(_read(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of four in five documents."""
+    docs = _read(spark, folder, "documents")
+    return toxicity.score_toxicity(docs, toxicity.learn(docs, _read(spark, folder, "labels")))
