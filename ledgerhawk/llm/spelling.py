@@ -32,9 +32,9 @@ LEAST_CHARS, LEAST_COUNT = 5, 3
 #: A form must be so many times as common as its variant.
 FORM_RATIO = 2
 #: Distinct words that a task counts before it hands them on.
-HELD_WORDS = 400_000
+HELD_WORDS = 120_000
 #: Splits of words in one batch of rows.
-BATCH_SPLITS = 200_000
+BATCH_SPLITS = 100_000
 
 #: What a split leaves out: nothing, a letter equal to the one before it, or another letter.
 INTACT, SKIPPED_REPEAT, SKIPPED = 0, 1, 2
