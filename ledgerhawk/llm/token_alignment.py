@@ -1,9 +1,9 @@
 """Aligning two tokenizers: which tokens of one cover the same text as which tokens of the other.
 
-The spans that both tokenizers report give coarse cuts, places where a token of
-each ends.  Spans can't tell places inside a character, which byte-level tokens
-and byte-fallback pieces have.  So each stretch between coarse cuts that has
-several tokens on both sides is cut further by the tokens' decoded bytes.
+The spans that both tokenizers report give the places where a token of each
+ends.  Spans can't tell places inside a character, where byte-level tokens and
+byte-fallback pieces may end.  So in words with characters of several bytes the
+tokens' decoded bytes refine those places.
 
 Neither tokenizer joins letters across a single blank.  A text is therefore
 aligned word by word, and a worker remembers the words that it has aligned.
@@ -32,7 +32,9 @@ from ledgerhawk.session import scratch_dir
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Words whose alignment a worker remembers before it starts afresh (about 150 MB).
-REMEMBERED = 250_000
+REMEMBERED = 300_000
+#: Words and texts that are aligned at once.
+BATCH_WORDS, BATCH_DOCS = 5_000, 200
 #: A block ends after so many documents or letters.
 BLOCK_DOCS, BLOCK_CHARS = 5_000, 8_000_000
 
@@ -42,7 +44,8 @@ BLOCKS = (
 )
 ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
 
-Groups = list[tuple[list[int], list[int]]]
+#: A text's groups in writing; its tokens of either side, groups and links; its links as pairs of ids in 64 bits.
+Aligned = tuple[str, tuple[int, int, int, int], bytes]
 
 
 def _names(columns: str) -> list[str]:
@@ -61,50 +64,70 @@ class Aligner:
         with open(byte_path, encoding="utf-8") as source:
             vocabulary = json.load(source)["model"]["vocab"]
         byte_of = {letter: b for b, letter in byte_letters().items()}
-        self.bytes_a = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items() if all(c in byte_of for c in token)}
+        self.bytes_a = [b""] * (1 + max(vocabulary.values()))
+        for token, i in vocabulary.items():
+            self.bytes_a[i] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else b""
         self.bytes_b = [self._piece_bytes(i) for i in range(self.pieces.get_piece_size())]
+        self.lengths_a, self.lengths_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        ids = [str(i) for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.written = np.array([i + after for after in (",", "|", ";") for i in ids], object).reshape(3, -1)
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, text: str) -> Groups | None:
-        """Groups of ids for a blank and then ``text``; None if a tokenizer's tokens don't give back that text."""
-        whole = " " + text
-        raw = whole.encode()
-        a, b = self.byte_level.encode(whole, add_special_tokens=False), self.pieces.encode(text, return_type="proto").pieces
-        ids_a, ids_b = a.ids, [p.id for p in b]
-        if b"".join([self.bytes_a.get(i, b"") for i in ids_a]) != raw or b"".join([self.bytes_b[i] for i in ids_b]) != raw:
-            return None
-        ends_a = [end for _, end in a.offsets]
-        if len(raw) > len(whole):  # these spans count characters, those of the pieces bytes
-            place = np.cumsum([0, *(len(c.encode()) for c in whole)]).tolist()
-            ends_a = [place[end] for end in ends_a]
-        ends_b, end = [], len(raw)
-        for p in reversed(b):  # a piece without a span holds the first bytes of what the next one ends
-            end = p.end + 1 if p.end > p.begin else end
-            ends_b.append(end)
-        ends_b.reverse()
-
-        groups, i, j = [], 0, 0
-        for cut in sorted({*ends_a} & {*ends_b}):
-            first_a, first_b = i, j
-            while i < len(ids_a) and ends_a[i] <= cut:
-                i += 1
-            while j < len(ids_b) and ends_b[j] <= cut:
-                j += 1
-            groups += self._refine(ids_a[first_a:i], ids_b[first_b:j])
-        return groups
-
-    def _refine(self, ids_a: list[int], ids_b: list[int]) -> Groups:
-        """Cuts a stretch of text further, wherever decoded tokens of both sides end at the same byte."""
-        if len(ids_a) == 1 or len(ids_b) == 1:
-            return [(ids_a, ids_b)]
-        ends_a = np.cumsum([len(self.bytes_a[i]) for i in ids_a])
-        ends_b = np.cumsum([len(self.bytes_b[i]) for i in ids_b])
-        both = np.intersect1d(ends_a, ends_b)
-        stops_a, stops_b = np.searchsorted(ends_a, both) + 1, np.searchsorted(ends_b, both) + 1
-        return [(ids_a[i:k], ids_b[j:m]) for i, k, j, m in zip([0, *stops_a], stops_a, [0, *stops_b], stops_b)]
+    def align(self, texts: list[str]) -> list[Aligned | None]:
+        """Aligns a blank and then each text; None for a text that a tokenizer's tokens don't give back."""
+        if not texts:
+            return []
+        encoded_a = self.byte_level.encode_batch([" " + t for t in texts], add_special_tokens=False)
+        encoded_b = self.pieces.encode(texts, return_type="offset_mapping", num_threads=1)
+        lists_a, lists_b = [a.ids for a in encoded_a], [b["ids"] for b in encoded_b]
+        raw = [b" " + t.encode() for t in texts]
+        sides = ((self.bytes_a, lists_a), (self.bytes_b, lists_b))
+        if any(b"".join([of[i] for ids in lists for i in ids]) != b"".join(raw) for of, lists in sides):
+            whole = [all(b"".join([of[i] for i in lists[k]]) == r for of, lists in sides) for k, r in enumerate(raw)]
+            left = iter(self.align([t for t, fits in zip(texts, whole) if fits]))
+            return [next(left) if fits else None for fits in whole]
+
+        (ids_a, n_a), (ids_b, n_b) = _flat(lists_a), _flat(lists_b)
+        sizes = np.array([len(r) for r in raw])
+        starts, plain = np.cumsum(sizes) - sizes, sizes == np.array([len(t) + 1 for t in texts])
+        # Spans tell where tokens end, but not inside a character of several bytes; there, the tokens' decoded bytes do.
+        spans_a = np.array([end for a in encoded_a for _, end in a.offsets]) + np.repeat(starts, n_a)
+        spans_b = np.array([end + 1 for b in encoded_b for _, end in b["offsets"]]) + np.repeat(starts, n_b)
+        ends_a = np.where(np.repeat(plain, n_a), spans_a, np.cumsum(self.lengths_a[ids_a]))
+        ends_b = np.where(np.repeat(plain, n_b), spans_b, np.cumsum(self.lengths_b[ids_b]))
+
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        in_a, in_b = np.bincount(group_a), np.bincount(group_b)
+        # Each group is written as its A ids and then its B ids.
+        place_a = np.arange(len(ids_a)) + (np.cumsum(in_b) - in_b)[group_a]
+        place_b = np.arange(len(ids_b)) + np.cumsum(in_a)[group_b]
+        written = np.empty(len(ids_a) + len(ids_b), object)
+        written[place_a] = self.written[np.append(group_a[1:] != group_a[:-1], True).astype(int), ids_a]
+        written[place_b] = self.written[2 * np.append(group_b[1:] != group_b[:-1], True), ids_b]
+
+        with_each = in_b[group_a]
+        before = np.cumsum(with_each) - with_each
+        other = np.arange(with_each.sum()) - np.repeat(before - (np.cumsum(in_b) - in_b)[group_a], with_each)
+        links = np.repeat(ids_a, with_each) << 32 | ids_b[other]
+
+        last_a, last_b = np.cumsum(n_a), np.cumsum(n_b)
+        last_group, last_link = group_a[last_a - 1] + 1, (before + with_each)[last_a - 1]
+        last = [x.tolist() for x in (last_a, last_b, last_group, last_link)]
+        written, found, at = written.tolist(), [], (0, 0, 0, 0)
+        for ends in zip(*last):
+            size = tuple(end - start for start, end in zip(at, ends))
+            text = "".join(written[at[0] + at[1] : ends[0] + ends[1]])[:-1]
+            found.append((text, size, links[at[3] : ends[3]].tobytes()))
+            at = ends
+        return found
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([i for one in lists for i in one], np.int64), np.array([len(one) for one in lists])
 
 
 @lru_cache(maxsize=1)
@@ -121,43 +144,41 @@ class AlignedWords(dict):
 
     def __init__(self, to: Aligner):
         super().__init__()
-        self.aligner, self.texts, self.sizes, self.pairs = to, [], [], []
-
-    def __missing__(self, word: str) -> int:
-        number = self[word] = self.add(word)
-        return number
-
-    def add(self, text: str) -> int:
-        groups = self.aligner.align(text)
-        links = [a << 32 | b for of_a, of_b in groups or () for a in of_a for b in of_b]
-        self.texts.append(None if groups is None else ";".join([",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups]))
-        self.sizes.append((sum(len(a) for a, _ in groups or ()), sum(len(b) for _, b in groups or ()), len(groups or ()), len(links)))
-        self.pairs.append(np.array(links, np.int64).tobytes())
-        return len(self.texts) - 1
-
-    def numbers(self, text: str | None) -> list[int]:
-        """The numbers of a text's words; none if the text is null or empty, or its tokens don't give it back."""
-        if not text:
-            return []
-        found = [self[w] for w in self.words_of(text)]
-        if None in [self.texts[i] for i in found]:
-            found = [self.add(text)]
-        return found if self.texts[found[0]] is not None else []
+        self.aligner, self.held, self.misfits = to, [], False
+
+    def numbers(self, texts: list[str | None]) -> list[list[int]]:
+        """The numbers of each text's words; none if the text is null or empty, or its tokens don't give it back."""
+        words = [self.words_of(t) if t else [] for t in texts]
+        new = [w for w in {w for of_text in words for w in of_text} if w not in self]
+        for at in range(0, len(new), BATCH_WORDS):
+            part = new[at : at + BATCH_WORDS]
+            self.update(zip(part, range(len(self.held), len(self.held) + len(part))))
+            aligned = self.aligner.align(part)
+            self.misfits |= None in aligned
+            self.held += aligned
+        found = [[self[w] for w in of_text] for of_text in words]
+        for k, of_text in enumerate(found if self.misfits else ()):
+            if any(self.held[i] is None for i in of_text):  # a text counts as a whole
+                whole = self.aligner.align([texts[k]])
+                found[k] = [len(self.held)] if whole[0] else []
+                self.held += whole if whole[0] else []
+        return found
 
     def forget(self) -> None:
-        for held in (self, self.texts, self.sizes, self.pairs):
-            held.clear()
+        self.clear()
+        self.held.clear()
+        self.misfits = False
 
 
 def _block(words: AlignedWords, doc_ids: list[int | None], numbers: list[list[int]]) -> pa.RecordBatch:
     """One row for a block of documents: their figures, their id pairs, and how many of them hold each pair."""
-    digests = [hashlib.sha256(";".join([words.texts[i] for i in n]).encode()).hexdigest() if n else "" for n in numbers]
+    digests = [hashlib.sha256(";".join([words.held[i][0] for i in n]).encode()).hexdigest() if n else "" for n in numbers]
     doc = np.repeat(np.arange(len(numbers)), [len(n) for n in numbers])
     used, word = np.unique(np.array([i for n in numbers for i in n], np.int64), return_inverse=True)
-    sizes = np.array([words.sizes[i] for i in used], np.int64).reshape(-1, 4)
+    sizes = np.array([words.held[i][1] for i in used], np.int64).reshape(-1, 4)
     figures = [np.bincount(doc, sizes[word, k], len(numbers)).astype(np.int64) for k in range(4)]
 
-    pairs, pair = np.unique(np.frombuffer(b"".join([words.pairs[i] for i in used]), np.int64), return_inverse=True)
+    pairs, pair = np.unique(np.frombuffer(b"".join([words.held[i][2] for i in used]), np.int64), return_inverse=True)
     ends = np.cumsum(sizes[:, 3])
     held, times = np.unique(doc * max(1, len(used)) + word, return_counts=True)
     doc, word = np.divmod(held, max(1, len(used)))
@@ -179,15 +200,16 @@ def _align(batches: Iterator[pa.RecordBatch], byte_path: str, piece_path: str) -
     words = AlignedWords(aligner(byte_path, piece_path))
     doc_ids, numbers, chars = [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            text = text.as_py()
-            doc_ids.append(doc_id.as_py())
-            numbers.append(words.numbers(text))
-            chars += len(text or "")
-            if len(doc_ids) >= BLOCK_DOCS or chars >= BLOCK_CHARS or len(words.texts) > REMEMBERED:
+        for at in range(0, batch.num_rows, BATCH_DOCS):
+            part = batch.slice(at, BATCH_DOCS)
+            texts = part.column(1).to_pylist()
+            doc_ids += part.column(0).to_pylist()
+            numbers += words.numbers(texts)
+            chars += sum(len(t or "") for t in texts)
+            if len(doc_ids) >= BLOCK_DOCS or chars >= BLOCK_CHARS or len(words.held) > REMEMBERED:
                 yield _block(words, doc_ids, numbers)
                 doc_ids, numbers, chars = [], [], 0
-                if len(words.texts) > REMEMBERED:
+                if len(words.held) > REMEMBERED:
                     words.forget()
     if doc_ids:
         yield _block(words, doc_ids, numbers)

@@ -45,8 +45,9 @@ def as_text(groups):
 
 def test_words_align_as_whole_texts_do(aligner):
     words = token_alignment.AlignedWords(aligner)
-    for text in made_up_texts(4000, 14):
-        assert ";".join(words.texts[i] for i in words.numbers(text)) == as_text(walked(aligner, text)), repr(text)
+    texts = made_up_texts(4000, 14)
+    for text, numbers in zip(texts, words.numbers(texts)):
+        assert ";".join(words.held[i][0] for i in numbers) == as_text(walked(aligner, text)), repr(text)
 
 
 def test_figures_equal_counts_over_all_documents(spark, aligner, monkeypatch):
