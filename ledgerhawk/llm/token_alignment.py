@@ -31,8 +31,8 @@ from ledgerhawk.llm.encoding import byte_letters, tokenizer_path
 from ledgerhawk.session import scratch_dir
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: Words whose alignment a worker remembers before it starts afresh (about 150 MB).
-REMEMBERED = 300_000
+#: New words after which a worker forgets those that have not come since the last time (twice as many take about 150 MB).
+REMEMBERED = 150_000
 #: Words and texts that are aligned at once.
 BATCH_WORDS, BATCH_DOCS = 5_000, 200
 #: A block ends after so many documents or letters.
@@ -114,28 +114,20 @@ class Aligner:
         other = np.arange(with_each.sum()) - np.repeat(before - (np.cumsum(in_b) - in_b)[group_a], with_each)
         links = np.repeat(ids_a, with_each) << 32 | ids_b[other]
 
-        last_a, last_b = np.cumsum(n_a), np.cumsum(n_b)
-        last_group, last_link = group_a[last_a - 1] + 1, (before + with_each)[last_a - 1]
-        last = [x.tolist() for x in (last_a, last_b, last_group, last_link)]
-        written, found, at = written.tolist(), [], (0, 0, 0, 0)
-        for ends in zip(*last):
-            size = tuple(end - start for start, end in zip(at, ends))
-            text = "".join(written[at[0] + at[1] : ends[0] + ends[1]])[:-1]
-            found.append((text, size, links[at[3] : ends[3]].tobytes()))
-            at = ends
-        return found
+        # Where each text's part of the writing, groups and links ends.
+        last_a = np.cumsum(n_a)
+        n_groups, n_links = (np.diff(ends[last_a - 1], prepend=0) for ends in (group_a + 1, before + with_each))
+        written, raw_links = written.tolist(), links.tobytes()
+        ends, link_ends = (last_a + np.cumsum(n_b)).tolist(), (8 * np.cumsum(n_links)).tolist()
+        texts_of = ["".join(written[i:k])[:-1] for i, k in zip([0, *ends], ends)]
+        links_of = [raw_links[i:k] for i, k in zip([0, *link_ends], link_ends)]
+        return list(zip(texts_of, zip(n_a.tolist(), n_b.tolist(), n_groups.tolist(), n_links.tolist()), links_of))
 
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.array([i for one in lists for i in one], np.int64), np.array([len(one) for one in lists])
 
 
-@lru_cache(maxsize=1)
-def aligner(byte_path: str, piece_path: str) -> Aligner:
-    """One aligner for each worker process, kept between tasks."""
-    return Aligner(byte_path, piece_path)
-
-
 class AlignedWords(dict):
     """Numbers words as they come; a word's number leads to its group text, sizes and id pairs."""
 
@@ -144,12 +136,16 @@ class AlignedWords(dict):
 
     def __init__(self, to: Aligner):
         super().__init__()
-        self.aligner, self.held, self.misfits = to, [], False
+        self.aligner, self.held, self.misfits, self.earlier = to, [], False, {}
 
     def numbers(self, texts: list[str | None]) -> list[list[int]]:
         """The numbers of each text's words; none if the text is null or empty, or its tokens don't give it back."""
         words = [self.words_of(t) if t else [] for t in texts]
-        new = [w for w in {w for of_text in words for w in of_text} if w not in self]
+        new = {w for of_text in words for w in of_text}.difference(self)
+        again = [w for w in new if w in self.earlier]
+        self.update(zip(again, range(len(self.held), len(self.held) + len(again))))
+        self.held += [self.earlier[w] for w in again]
+        new = list(new.difference(again))
         for at in range(0, len(new), BATCH_WORDS):
             part = new[at : at + BATCH_WORDS]
             self.update(zip(part, range(len(self.held), len(self.held) + len(part))))
@@ -165,11 +161,19 @@ class AlignedWords(dict):
         return found
 
     def forget(self) -> None:
+        """Starts afresh, but takes over words of the last round that come again."""
+        self.earlier = {w: self.held[i] for w, i in self.items() if self.held[i]}
         self.clear()
         self.held.clear()
         self.misfits = False
 
 
+@lru_cache(maxsize=1)
+def aligned_words(byte_path: str, piece_path: str) -> AlignedWords:
+    """One memory of words for each worker process, kept between tasks."""
+    return AlignedWords(Aligner(byte_path, piece_path))
+
+
 def _block(words: AlignedWords, doc_ids: list[int | None], numbers: list[list[int]]) -> pa.RecordBatch:
     """One row for a block of documents: their figures, their id pairs, and how many of them hold each pair."""
     digests = [hashlib.sha256(";".join([words.held[i][0] for i in n]).encode()).hexdigest() if n else "" for n in numbers]
@@ -197,7 +201,7 @@ def _block(words: AlignedWords, doc_ids: list[int | None], numbers: list[list[in
 
 
 def _align(batches: Iterator[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
-    words = AlignedWords(aligner(byte_path, piece_path))
+    words = aligned_words(byte_path, piece_path)
     doc_ids, numbers, chars = [], [], 0
     for batch in batches:
         for at in range(0, batch.num_rows, BATCH_DOCS):
