@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhawk.operators import activity, history, history_views, identity, investigation, rules, sources_check, transactions, verdicts
+from ledgerhawk.operators import activity, audit, history, history_views, identity, investigation, rules, sources_check, transactions, velocity, verdicts
 from ledgerhawk.operators.blacklist import blacklist_status as _blacklist_status
 from ledgerhawk.plans.warehouse import Warehouse
-from ledgerhawk.sources.tables import read_sources
+from ledgerhawk.sources.tables import known_by, read_sources
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -366,6 +366,38 @@ def find_compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.compromise_points(w.facts, verdicts.latest_verdicts(w.src.analyst_verdicts))
 
 
+def build_card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's card and terminal record as known at that moment, for scoring without hindsight."""
+    w = warehouse(spark, data_dir)
+    return velocity.card_velocity(w.facts, w.src.analyst_verdicts)
+
+
+# -- audits ------------------------------------------------------------------------------
+
+
+def audit_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose history disagrees with the last read of its source after all daily runs."""
+    w = warehouse(spark, data_dir)
+    dumps = (
+        (history.CLIENTS, w.client_history, w.src.client_dumps),
+        (history.ACCOUNTS, w.account_history, w.src.account_dumps),
+        (history.CARDS, w.card_history, w.src.card_dumps),
+    )
+    drift = audit.history_drift("terminals", w.terminal_history, history.TERMINAL_KEY, history.TERMINAL_ATTRS, audit.last_snapshot(w.src.terminal_snapshots))
+    for spec, versions, dump in dumps:
+        drift = drift.unionByName(audit.history_drift(spec.source, versions, spec.key, spec.attr_names, audit.last_dump(dump, spec)))
+    return drift
+
+
+def explain_report_changes(spark: SparkSession, data_dir: str, as_of: str = "2025-03-05") -> DataFrame:
+    """How the fraud report known at the end of ``as_of`` differs from today's view of the same transactions."""
+    src = read_sources(spark, data_dir)
+    now, then = Warehouse(src), Warehouse(known_by(src, as_of))
+    in_time = F.col("trans_date") < F.date_add(F.lit(as_of).cast("date"), 1).cast("timestamp_ntz")
+    labels = [rules.label(w.enriched, F.col("trans_date")).where(F.col("rule").isNotNull() & in_time) for w in (then, now)]
+    return audit.changed_findings(*labels, then.facts.where(in_time))
+
+
 # -- daily load and the fraud mart ------------------------------------------------------
 
 

@@ -6,7 +6,7 @@ independent statements of the same rules, used to test the Spark jobs.
 
 from __future__ import annotations
 
-from ledgerhawk.operators import activity, blacklist, investigation, sources_check, transactions, verdicts
+from ledgerhawk.operators import activity, blacklist, investigation, sources_check, transactions, velocity, verdicts
 from ledgerhawk.plans.jobs import EXTRACT_DAY, EXTRACT_WATERMARK
 
 
@@ -39,5 +39,6 @@ def statements() -> dict[str, str]:
             EXTRACT_DAY, EXTRACT_WATERMARK,
         ),
         "latest_verdicts": verdicts.LATEST_VERDICTS_SQL,
+        "build_card_velocity": velocity.card_velocity_sql(facts),
         "find_compromise_points": investigation.compromise_points_sql(facts, verdicts.LATEST_VERDICTS_SQL),
     }

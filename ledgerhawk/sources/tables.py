@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerhawk.functions import file_day
 
 SOURCE_TABLES = (
     "transaction_feed",
@@ -36,3 +39,11 @@ class Sources:
 
 def read_sources(spark: SparkSession, data_dir: str) -> Sources:
     return Sources(**{name: read_table(spark, data_dir, name) for name in SOURCE_TABLES})
+
+
+def known_by(sources: Sources, day: str) -> Sources:
+    """The inputs as they were at the end of a business day: no later file and no later source read."""
+    last = F.lit(day).cast("date")
+    files = {name: getattr(sources, name).where(file_day("source_file") <= last) for name in ("transaction_feed", "terminal_snapshots", "passport_blacklist")}
+    reads = {name: getattr(sources, name).where(F.col("dump_date") <= last) for name in ("client_dumps", "account_dumps", "card_dumps")}
+    return replace(sources, **files, **reads)
