@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerhawk.operators import activity, audit, history, history_views, identity, investigation, rules, sources_check, transactions, velocity, verdicts
+from ledgerhawk.operators import activity, audit, branches, history, history_views, identity, investigation, rules, sources_check, transactions, velocity, verdicts
 from ledgerhawk.operators.blacklist import blacklist_status as _blacklist_status
 from ledgerhawk.plans.warehouse import Warehouse
-from ledgerhawk.sources.tables import known_by, read_sources
+from ledgerhawk.session import scratch_dir
+from ledgerhawk.sources.tables import known_by, read_sources, read_table
+from ledgerhawk.sources.workbooks import read_workbooks
 
 
 def warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -372,6 +374,31 @@ def build_card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return velocity.card_velocity(w.facts, w.src.analyst_verdicts)
 
 
+# -- branch workbooks ---------------------------------------------------------------------
+
+
+def _read_branch_files(spark: SparkSession, data_dir: str, table: str, columns: int, folder: str) -> DataFrame:
+    """Reads workbooks once: their rows go to ``folder``/sheets, and the paths of unreadable ones to ``folder``/unreadable."""
+    read_workbooks(read_table(spark, data_dir, table), columns).write.parquet(f"{folder}/sheets")
+    sheets = spark.read.parquet(f"{folder}/sheets")
+    sheets.where("problem is not null").select("path", "problem").write.parquet(f"{folder}/unreadable")
+    return sheets
+
+
+def load_branch_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the branches' terminal workbooks into one table and reads it back."""
+    folder = scratch_dir(spark, "branch-terminals")
+    branches.branch_terminals(_read_branch_files(spark, data_dir, "terminal_workbooks", 4, folder)).write.parquet(f"{folder}/terminals")
+    return spark.read.parquet(f"{folder}/terminals")
+
+
+def reconcile_branch_blacklists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branches' blacklisted passports, which of them the central blacklist lacks, and their use since."""
+    sheets = _read_branch_files(spark, data_dir, "blacklist_workbooks", 2, scratch_dir(spark, "branch-blacklists"))
+    w = warehouse(spark, data_dir)
+    return branches.reconcile_blacklists(branches.branch_blacklist(sheets), w.src.passport_blacklist, w.src.client_dumps, w.enriched)
+
+
 # -- audits ------------------------------------------------------------------------------
 
 
