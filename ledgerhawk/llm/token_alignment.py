@@ -31,8 +31,8 @@ from ledgerhawk.llm.encoding import byte_letters, tokenizer_path
 from ledgerhawk.session import scratch_dir
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
-#: New words after which a worker forgets those that have not come since the last time (twice as many take about 150 MB).
-REMEMBERED = 150_000
+#: New words after which a worker forgets those that have not come since the last time (twice as many take about 250 MB).
+REMEMBERED = 250_000
 #: Words and texts that are aligned at once.
 BATCH_WORDS, BATCH_DOCS = 5_000, 200
 #: A block ends after so many documents or letters.
