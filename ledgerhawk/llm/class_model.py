@@ -201,7 +201,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     words = tokens(text)
                     ranks, found = units.value.of(words)
                     classes, known = of[found], ranks[ranks >= 0]
-                    fixed = step[np.concatenate([of[:1] if not own else [of[units.value.rank[END]]], classes[:-1]]), classes].sum() - within[classes].sum()
+                    fixed = step[np.concatenate([of[:1] if not own else of[units.value.of([END])[1]], classes[:-1]]), classes].sum() - within[classes].sum()
                     rows.append((row, doc, out, len(words), len(known), count_logs[known].sum(), fixed, None, None))
                     rare = Counter(words[i] for i in np.flatnonzero(ranks < 0).tolist())
                     rows += [(row, None, None, None, None, None, None, word, n) for word, n in rare.items()]

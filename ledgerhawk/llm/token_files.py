@@ -108,10 +108,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str | None = None, end
         files, doc_ids, ids, held = [], [], [], 0
 
         def close() -> None:
-            name = f"{base}/tokens-{task.partitionId():06d}-{len(files):04d}-{task.taskAttemptId()}.bin"
-            with store.open_output_stream(name) as out:
+            name = f"tokens-{task.partitionId():06d}-{len(files):04d}-{task.taskAttemptId()}.bin"
+            with store.open_output_stream(f"{base}/{name}") as out:
                 write_file(out, doc_ids, ids)
-            files.append((task.partitionId(), len(files), name, len(ids), held))
+            files.append((task.partitionId(), len(files), f"{folder.rstrip('/')}/{name}", len(ids), held))
 
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
