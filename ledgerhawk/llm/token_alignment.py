@@ -161,7 +161,7 @@ class AlignedWords(dict):
         return found
 
     def forget(self) -> None:
-        """Starts afresh, but takes over words of the last round that come again."""
+        """Starts afresh, but takes over words that come again from what it held."""
         self.earlier = {w: self.held[i] for w, i in self.items() if self.held[i]}
         self.clear()
         self.held.clear()
