@@ -1,9 +1,11 @@
 """Counts the tokens of texts with a transducer compiled from a byte-level BPE vocabulary.
 
-The transducer reads a word byte by byte.  A state stands for the bytes read
-since the word began, and is annotated with the tokens emitted on the way to
-it; at the word's end, that is the word's number of tokens.  Transitions are
-compiled when a text first needs them.
+The transducer reads a word byte by byte.  Its state is the last token at each
+of the latest bytes, as many as the longest token has.  From it and the next
+byte follows the token that now comes last, and so the number of tokens
+emitted; at the word's end, that is the word's number of tokens.  Which tokens
+can follow each other is compiled when a text first needs it.  Time and memory
+grow in line with a word's length.
 
 A text is cut into chunks at single blanks.  No token spans such a cut, so the
 state there is always the same, and a chunk's state map is just its count:
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,8 +32,10 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 LIMIT = 1024
 #: The published pattern that parts a text into words before byte-level BPE.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Chunks and states that a worker remembers before it starts afresh.
+#: Chunks, words and pairs of tokens that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Longer chunks and words hardly come again and aren't remembered.
+REMEMBERED_CHARS = 100
 NEVER = 1 << 60
 
 COUNTS = "doc_id bigint, n_bytes bigint, n_tokens bigint"
@@ -41,14 +46,16 @@ class Transducer:
 
     def __init__(self, vocabulary: set[str], merges: dict[tuple[str, str], int]):
         self.vocabulary, self.merges = vocabulary, merges
-        self.longest = max(map(len, vocabulary))
+        self.endings = {token[at:] for token in vocabulary for at in range(len(token))}
         self.edges: dict[str, tuple[list, list]] = {}
         self.fits: dict[tuple[str, str], bool] = {}
-        self.clear()
+        self.counts: dict[str, int] = {}
 
-    def clear(self) -> None:
-        self.emitted, self.last = {"": 0}, {"": ""}  # for what was read: the tokens so far, and the last of them
-        self.fits.clear()
+    def forget(self) -> None:
+        """Makes room once too much is remembered."""
+        for remembered in (self.fits, self.counts):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
 
     def _edges(self, token: str) -> tuple[list, list]:
         """How a token forms: (rank of the next merge, leftmost part so far) for each step, and the same with the rightmost part."""
@@ -84,25 +91,33 @@ class Transducer:
 
     def count(self, word: str) -> int:
         """The tokens of a word, given as byte letters."""
-        emitted, known = self.emitted, len(word)
-        while word[:known] not in emitted:
-            known -= 1
-        for end in range(known + 1, len(word) + 1):
-            self._compile(word[:end])
-        return emitted[word]
-
-    def _compile(self, read: str) -> None:
-        """Adds the transition to the state ``read`` from the one before it, whose states are all there.
-
-        The last token is the one that ends here and can follow the last token
-        of what was read before it; there is exactly one.
+        found = self.counts.get(word)
+        if found is None:
+            found = self._read(word)
+            if len(word) <= REMEMBERED_CHARS:
+                self.counts[word] = found
+        return found
+
+    def _read(self, word: str) -> int:
+        last, emitted = [""], [0]  # for each number of letters read
+        for end in range(1, len(word) + 1):
+            token = self._last_token(word, end, last)
+            last.append(token)
+            emitted.append(emitted[end - len(token)] + 1)
+        return emitted[-1]
+
+    def _last_token(self, word: str, end: int, last: list[str]) -> str:
+        """The token that comes last once ``end`` letters are read.
+
+        It ends here and can follow the last token of what was read before it;
+        there is exactly one.
         """
-        vocabulary = self.vocabulary
-        for start in range(max(0, len(read) - self.longest), len(read)):
-            token = read[start:]
-            if token in vocabulary and (not start or self.adjoin(self.last[read[:start]], token)):
-                self.emitted[read], self.last[read] = self.emitted[read[:start]] + 1, token
-                return
+        start = end - 1
+        while (token := word[start:end]) in self.endings:
+            if token in self.vocabulary and (not start or self.adjoin(last[start], token)):
+                return sys.intern(token)
+            start -= 1
+        raise ValueError(f"the vocabulary lacks the byte letter {word[end - 1]!r}")
 
 
 class Irregular(Exception):
@@ -119,7 +134,9 @@ class ChunkCounts(dict):
     def __missing__(self, chunk: str) -> int:
         if self.lead and not chunk or chunk[:1].isspace() or chunk[-1:].isspace():
             raise Irregular
-        found = self[chunk] = self.count_words(self.lead + chunk)
+        found = self.count_words(self.lead + chunk)
+        if len(chunk) <= REMEMBERED_CHARS:
+            self[chunk] = found
         return found
 
 
@@ -157,8 +174,7 @@ class TokenCounter:
         if len(self.later) > REMEMBERED:
             self.first.clear()
             self.later.clear()
-        if len(self.transducer.last) > 2 * REMEMBERED:
-            self.transducer.clear()
+        self.transducer.forget()
         maps, ends, extra = [], [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             parts = [text]
