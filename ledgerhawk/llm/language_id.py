@@ -7,8 +7,10 @@ those of its address suffix, and these by those of all documents, so that a
 small host leans on its surroundings.  The frequencies come from one grouped
 aggregation over all documents.
 
-The models of runs are fitted on a bounded sample of rows with a declared
-language; everything else uses all rows.
+The models of runs are fitted on a bounded sample of the rows that declare each
+language, however rare it is; everything else uses all rows.  A declared
+language that is another one under a wrong name gives itself away: a more common
+language's model then explains it as well as its own.
 """
 
 from __future__ import annotations
@@ -23,10 +25,10 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.session import ensure_checkpoint_dir
 
-#: Rows with a declared language that the models of runs are fitted on.
-SAMPLE_ROWS = 4000
-#: Languages with a smaller share of the sample are taken for mistakes.
-LEAST_SHARE = 0.005
+#: About so many rows of each declared language are sampled to fit its model of runs.
+SAMPLE_ROWS = 2000
+#: Fewer rows than these can't teach a language.
+LEAST_ROWS = 4
 RUN_BITS = 15
 #: Runs overlap and so repeat evidence: the text's log-likelihood counts for this part.
 TEXT_WEIGHT = 0.1
@@ -36,7 +38,7 @@ DECLARED_RIGHT = 0.9
 PRIOR_DOCS = 20.0
 LEAST_CONFIDENCE = 0.5
 
-RUNS = "language string, run int, n bigint"
+RUNS = "language string, half boolean, run int, n bigint"
 EVIDENCE = "doc_id bigint, declared string, suffix string, host string, letters bigint, fit array<double>"
 
 #: Letters in lower case; all else is a blank.
@@ -55,27 +57,50 @@ def letter_runs(text: str | None) -> tuple[np.ndarray, int]:
 
 
 def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = {}
+    counts: dict[tuple[str, bool], np.ndarray] = {}
     for batch in batches:
-        for language, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            own = counts.setdefault(language, np.zeros(1 << RUN_BITS, np.int64))
+        for language, half, text in zip(*(c.to_pylist() for c in batch.columns)):
+            own = counts.setdefault((language, half), np.zeros(1 << RUN_BITS, np.int64))
             own += np.bincount(letter_runs(text)[0], minlength=1 << RUN_BITS)
-    for language, own in counts.items():
+    for (language, half), own in counts.items():
         at = np.flatnonzero(own)
-        yield pa.RecordBatch.from_arrays([pa.array([language] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(own[at])], names=["language", "run", "n"])
+        columns = [pa.array([language] * len(at), pa.string()), pa.array([half] * len(at), pa.bool_()), pa.array(at, pa.int32()), pa.array(own[at])]
+        yield pa.RecordBatch.from_arrays(columns, names=["language", "half", "run", "n"])
+
+
+def sample_languages(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About ``rows`` rows of each language in ``labelled`` (doc_id, text, declared), or all if it has fewer.
+
+    A row is taken if its hash lies below its language's share, so no rows are
+    sorted or brought together.  Adds half, which deals the sample in two.
+    """
+    common = labelled.where(F.col("declared").isNotNull()).groupBy("declared").count().where(F.col("count") >= LEAST_ROWS).collect()  # a short row for each language
+    share = F.create_map(*(F.lit(x) for r in common for x in (r.declared, min(1.0, rows / r["count"])))) if common else F.lit(None).cast("map<string,double>")
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    taken = labelled.where(chance / (1 << 30) < F.try_element_at(share, F.col("declared")))
+    return taken.select("declared", (F.pmod(F.xxhash64("text", "doc_id"), F.lit(2)) == 0).alias("half"), "text")
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 0.5) / (counts + 0.5).sum())
 
 
 def fit_runs(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """For each language in ``labelled`` (doc_id, text, declared), the log-probability of each run."""
-    order = F.xxhash64("doc_id")
-    sample = labelled.where(F.col("declared").isNotNull()).select("declared", "text", order.alias("order")).orderBy("order").limit(SAMPLE_ROWS)
-    found = sample.select("declared", "text").mapInArrow(_count_runs, RUNS).groupBy("language", "run").agg(F.sum("n").alias("n")).toPandas()
-    models = {}
-    for language, own in found.groupby("language"):
-        if own.n.sum() >= LEAST_SHARE * found.n.sum():
-            counts = np.full(1 << RUN_BITS, 0.5)
-            counts[own.run] += own.n
-            models[language] = np.log(counts / counts.sum())
+    """For each language in ``labelled`` (doc_id, text, declared), the log-probability of each run.
+
+    A language counts if what half its sample teaches explains the other half
+    better than every more common language does; else it is one of those under
+    a wrong name.
+    """
+    found = sample_languages(labelled).mapInArrow(_count_runs, RUNS).groupBy("language", "half", "run").agg(F.sum("n").alias("n")).toPandas()
+    counts: dict[str, np.ndarray] = {}
+    for (language, half), own in found.groupby(["language", "half"]):
+        counts.setdefault(language, np.zeros((2, 1 << RUN_BITS)))[int(half), own.run] = own.n
+    models: dict[str, np.ndarray] = {}
+    for language, (first, second) in sorted(counts.items(), key=lambda x: (-x[1].sum(), x[0])):
+        own = first @ _log_shares(second) + second @ _log_shares(first)
+        if all(own > (first + second) @ other for other in models.values()):
+            models[language] = _log_shares(first + second)
     return dict(sorted(models.items()))
 
 
