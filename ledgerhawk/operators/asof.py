@@ -10,8 +10,9 @@ multiplied and no window over the fact table is needed.
 The card -> account -> client chain (and the client's blacklist entry) is
 composed once, on the dimension side, into a *card timeline*: per card, the
 sub-intervals over which card, account and client versions are all constant.
-The transaction table, by far the largest, then shuffles only twice: by card
-for the timeline and by terminal for the terminal history.  Skewed cards or
+The transaction table, by far the largest, then shuffles at most twice: by
+terminal for the terminal history, while its rows are still narrow, and by card
+for the timeline.  Skewed cards or
 terminals are split by adaptive execution's skew-join handling; the dimension
 sides are small enough to be broadcast whenever the optimizer measures them so.
 """
@@ -137,15 +138,15 @@ def enrich_transactions(
         "trans_id", "trans_date", "amt", "oper_type", "oper_result", "card_num", "terminal",
         F.trim("card_num").alias("_card"), F.trim("terminal").alias("_term"),
     )
-    with_card = tx.join(
-        timeline,
-        (tx["_card"] == timeline["card_key"]) & _covers(timeline["s"], timeline["e"], tx["trans_date"]),
-        "left",
-    )
     terms = terminal_intervals(terminal_history)
-    enriched = with_card.join(
+    placed = tx.join(
         terms,
-        (with_card["_term"] == terms["term_key"]) & _covers(terms["iv_from"], terms["iv_to"], with_card["trans_date"]),
+        (tx["_term"] == terms["term_key"]) & _covers(terms["iv_from"], terms["iv_to"], tx["trans_date"]),
+        "left",
+    ).select(*tx.columns, "terminal_type", "terminal_city")
+    enriched = placed.join(
+        timeline,
+        (placed["_card"] == timeline["card_key"]) & _covers(timeline["s"], timeline["e"], placed["trans_date"]),
         "left",
     )
     return enriched.select(*ENRICHED_COLUMNS)

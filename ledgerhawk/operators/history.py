@@ -77,14 +77,22 @@ TERMINAL_ATTRS = ["terminal_type", "terminal_city", "terminal_address"]
 # ---------------------------------------------------------------------------
 
 
-def prepare_dump(dump: DataFrame, spec: DumpSpec) -> DataFrame:
-    """Key, attributes, change time ``c`` and ``dump_date`` of each read row, one per key and day."""
+def _read_rows(dump: DataFrame, spec: DumpSpec) -> DataFrame:
+    """Key, attributes, change time ``c`` and ``dump_date`` of each read row."""
     return dump.select(
         spec.key_expr().alias(spec.key),
         *[F.col(src).alias(name) for name, src in spec.attrs],
         change_time().alias("c"),
         "dump_date",
-    ).where(F.col(spec.key).isNotNull()).dropDuplicates([spec.key, "dump_date"])
+    ).where(F.col(spec.key).isNotNull())
+
+
+def prepare_dump(dump: DataFrame, spec: DumpSpec) -> DataFrame:
+    """The read rows, one per key and day.
+
+    They are dealt by key, which also serves every later step per key.
+    """
+    return _read_rows(dump, spec).repartition(spec.key).dropDuplicates([spec.key, "dump_date"])
 
 
 def with_validity(versions: DataFrame, key: str) -> DataFrame:
@@ -186,7 +194,7 @@ def replay_dump_history(dump: DataFrame, calendar: DataFrame, spec: DumpSpec) ->
     key = spec.key
     names = spec.attr_names
     prepared = prepare_dump(dump, spec)
-    runs = dump_runs(calendar, prepared)
+    runs = _materialize(dump_runs(calendar, _read_rows(dump, spec)))  # a row's copies don't change the day's greatest time
     runs_local = _collect_runs(runs)
     rows = prepared.join(
         _small(runs.select(F.col("business_day").alias("dump_date"), "run_idx", "w_before")), "dump_date"

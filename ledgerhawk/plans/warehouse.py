@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ledgerhawk.operators import asof, blacklist, history, transactions
-from ledgerhawk.session import ensure_checkpoint_dir
+from ledgerhawk.session import scratch_dir
 from ledgerhawk.sources.tables import Sources
 
 
@@ -21,9 +21,10 @@ class Warehouse:
     """Derived tables of the warehouse model.
 
     With ``materialize`` (the default) the small, much-reused tables -- the
-    file calendar and the four histories -- are checkpointed to the session's
+    file calendar and the four histories -- are written under the session's
     checkpoint folder when first built, so later plans read them instead of
-    re-deriving them; this keeps plans small and cuts lineage.
+    re-deriving them.  Spark knows the size of what it reads, and so broadcasts
+    small histories rather than shuffling the transactions to meet them.
     """
 
     def __init__(self, sources: Sources, materialize: bool = True):
@@ -33,14 +34,20 @@ class Warehouse:
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        path = scratch_dir(df.sparkSession, "warehouse-table")
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     # -- facts ---------------------------------------------------------------
     @cached_property
     def facts(self) -> DataFrame:
         return transactions.load_transactions(self.src.transaction_feed)
 
+    @cached_property
+    def stored_facts(self) -> DataFrame:
+        """The facts, written once for jobs that read them several times."""
+        return self._keep(self.facts)
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return transactions.quarantine_lines(self.src.transaction_feed)
@@ -89,3 +96,8 @@ class Warehouse:
             self.facts, self.card_history, self.account_history, self.client_history,
             self.terminal_history, self.blacklist_first,
         )
+
+    @cached_property
+    def stored_enriched(self) -> DataFrame:
+        """The enriched transactions, written once for jobs that read them several times."""
+        return self._keep(self.enriched)
