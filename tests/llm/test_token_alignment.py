@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyarrow.parquet import ParquetFile
 
 from ledgerhawk.llm import token_alignment
 from ledgerhawk.llm.encoding import tokenizer_path
@@ -68,6 +69,14 @@ def test_figures_equal_counts_over_all_documents(spark, aligner, monkeypatch):
         ), repr(texts[i])
 
 
+def test_each_block_is_stored_in_a_file_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_alignment, "scratch_dir", lambda spark, name: str(tmp_path / name))
+    n_docs = 2 * token_alignment.BLOCK_DOCS + 1
+    docs = spark.range(0, n_docs, 1, 1).selectExpr("id AS doc_id", "concat('text ', id % 9) AS text")
+    assert token_alignment.align_tokens(docs).count() == n_docs
+    assert [ParquetFile(f).metadata.num_rows for f in tmp_path.glob("*/*.parquet")] == [1, 1, 1]
+
+
 def test_rows_without_ids_and_no_rows(spark):
     rows = [(None, "one", 1, "p", 2), (None, None, None, None, None), (3, "one", 1, "p", 2), (3, "one", 1, "p", 2)]
     found = token_alignment.align_tokens(spark.createDataFrame(rows, SCHEMA)).collect()
