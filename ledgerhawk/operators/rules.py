@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions import full_name, shift_days
 from ledgerhawk.functions.constants import EVENT_TYPES
-from ledgerhawk.operators.sequence import next_name, other_value_within, prev_name, with_neighbours
+from ledgerhawk.operators.sequence import next_name, other_value_within, prev_name, with_near_neighbours, with_neighbours
 
 DEFAULT_CUTOFF = "2025-03-20 00:00:00"
 NEIGHBOUR_COLS = ["terminal_city", "trans_date", "oper_result", "amt"]
 HOP_SECONDS = 3599    # another city strictly less than an hour before
+GUESS_SECONDS = 20 * 60
+NEXT_SECONDS = 60 * 60
 REPORT_COLUMNS = ["event_dt", "passport", "fio", "phone", "event_type", "report_dt"]
 
 
@@ -54,6 +56,11 @@ def client_sequence(enriched: DataFrame, n_prev: int = 2) -> DataFrame:
     return with_neighbours(enriched, "client_id", ["trans_date", "trans_id"], NEIGHBOUR_COLS, n_prev, 1)
 
 
+def near_sequence(enriched: DataFrame, n_prev: int = 2) -> DataFrame:
+    """:func:`client_sequence` for the rules, which only look at neighbours within 20 minutes before or an hour after."""
+    return with_near_neighbours(enriched, "client_id", ["trans_date", "trans_id"], NEIGHBOUR_COLS, n_prev, 1, GUESS_SECONDS, NEXT_SECONDS)
+
+
 def passport_flags(cutoff: Column) -> tuple[Column, Column]:
     blacklisted = F.coalesce(_midnight("blacklist_entry_dt") <= cutoff, F.lit(False))
     expired = F.coalesce(_midnight("passport_valid_to") < cutoff, F.lit(False))
@@ -120,22 +127,27 @@ def event_type(rule: Column) -> Column:
     return out
 
 
+def _judge_documents(enriched: DataFrame, cutoff: Column) -> DataFrame:
+    """Add the first rule on documents, before the sequence step, which then needn't carry their dates."""
+    return enriched.withColumn("_documents", _first_match([("R1", r1(cutoff)), ("R2", r2(cutoff))]))
+
+
 def label(enriched: DataFrame, cutoff: Column) -> DataFrame:
     """Every enriched row with its first coded rule (``rule`` NULL when none)."""
-    seq = client_sequence(enriched, 2)
-    rule = _first_match([("R1", r1(cutoff)), ("R2", r2(cutoff)), ("R3", r3()), ("R4", r4())])
-    return seq.withColumn("rule", rule).withColumn("event_type", event_type(F.col("rule")))
+    seq = near_sequence(_judge_documents(enriched, cutoff), 2)
+    rule = F.coalesce("_documents", _first_match([("R3", r3()), ("R4", r4())]))
+    return seq.withColumn("rule", rule).withColumn("event_type", event_type(F.col("rule"))).drop("_documents")
 
 
 def label_spec(
     enriched: DataFrame, cutoff: Column, min_ops: int = 4
 ) -> DataFrame:
     """Every enriched row with its first task-statement rule: R1, R2, then R5 (as R3), then R6 (as R4)."""
-    hops = other_value_within(enriched, "client_id", "trans_date", "terminal_city", HOP_SECONDS, "_r5")
-    seq = client_sequence(hops, max(2, min_ops - 1))
+    hops = other_value_within(_judge_documents(enriched, cutoff), "client_id", "trans_date", "terminal_city", HOP_SECONDS, "_r5")
+    seq = near_sequence(hops, max(2, min_ops - 1))
     r5 = F.col("client_id").isNotNull() & F.coalesce("_r5", F.lit(False))
-    rule = _first_match([("R1", r1(cutoff)), ("R2", r2(cutoff)), ("R3", r5), ("R4", r6(min_ops))])
-    return seq.withColumn("rule", rule).withColumn("event_type", event_type(F.col("rule"))).drop("_r5")
+    rule = F.coalesce("_documents", _first_match([("R3", r5), ("R4", r6(min_ops))]))
+    return seq.withColumn("rule", rule).withColumn("event_type", event_type(F.col("rule"))).drop("_r5", "_documents")
 
 
 def fraud_labels(enriched: DataFrame, cutoff: Column) -> DataFrame:
@@ -179,7 +191,7 @@ def fraud_contract(enriched: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def city_hops(enriched: DataFrame) -> DataFrame:
-    seq = client_sequence(enriched, 0).where(F.col("client_id").isNotNull())
+    seq = near_sequence(enriched, 0).where(F.col("client_id").isNotNull())
     return seq.where(r3()).select(
         "trans_id", "trans_date", "client_id", "terminal_city",
         F.col(next_name("terminal_city", 1)).alias("next_city"),
@@ -188,7 +200,7 @@ def city_hops(enriched: DataFrame) -> DataFrame:
 
 
 def amount_guesses(enriched: DataFrame) -> DataFrame:
-    seq = client_sequence(enriched, 2).where(F.col("client_id").isNotNull())
+    seq = near_sequence(enriched, 2).where(F.col("client_id").isNotNull())
     return seq.where(r4()).select(
         "trans_id", "trans_date", "client_id", "amt",
         F.col(prev_name("amt", 1)).alias("prev_amt"), F.col(prev_name("amt", 2)).alias("prev2_amt"),
@@ -206,7 +218,7 @@ def city_hop_spec_flags(enriched: DataFrame) -> DataFrame:
 
 def amount_guesses_spec(enriched: DataFrame, min_ops: int = 4) -> DataFrame:
     k = min_ops - 1
-    seq = client_sequence(enriched, k).where(F.col("client_id").isNotNull())
+    seq = near_sequence(enriched, k).where(F.col("client_id").isNotNull())
     return seq.where(r6(min_ops)).select(
         "trans_id", "trans_date", "client_id", "amt", F.col(prev_name("trans_date", k)).alias("first_trans_date")
     )

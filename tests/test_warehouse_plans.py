@@ -19,3 +19,8 @@ def test_jobs_with_several_passes_store_the_transactions_first(spark, sf0001):
 def test_profiles_count_each_labelled_transaction_once(spark, sf0001):
     profile = jobs.client_fraud_profile(spark, sf0001)
     assert profile.agg(F.sum("labelled")).first()[0] == jobs.fraud_labels(spark, sf0001).where("client_id is not null").count()
+
+
+def test_labels_shuffle_transactions_by_client_once(spark, sf0001):
+    plan = jobs.fraud_labels(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(client_id#" in line and "_bucket#" in line]) == 1
