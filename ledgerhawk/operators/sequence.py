@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerhawk.functions import wall_seconds
 
-BUCKET_SECONDS = 6 * 3600
+#: Long enough for most keys to have far more rows in a bucket than lie at its edges.
+BUCKET_SECONDS = 7 * 86400
 #: Buckets whose borders are bridged by copies; few rows lie near the border of a day.
 COPIED_BUCKET_SECONDS = 86400
 
