@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerhawk.functions import blank_to_null, change_time, file_day, open_end, shift_days, trim_key, watermark_seed
+from ledgerhawk.operators.membership import possible_members
 
 
 class EmptySnapshotError(ValueError):
@@ -87,12 +88,16 @@ def _read_rows(dump: DataFrame, spec: DumpSpec) -> DataFrame:
     ).where(F.col(spec.key).isNotNull())
 
 
-def prepare_dump(dump: DataFrame, spec: DumpSpec) -> DataFrame:
+def _one_per_day(read_rows: DataFrame, spec: DumpSpec) -> DataFrame:
     """The read rows, one per key and day.
 
     They are dealt by key, which also serves every later step per key.
     """
-    return _read_rows(dump, spec).repartition(spec.key).dropDuplicates([spec.key, "dump_date"])
+    return read_rows.repartition(spec.key).dropDuplicates([spec.key, "dump_date"])
+
+
+def prepare_dump(dump: DataFrame, spec: DumpSpec) -> DataFrame:
+    return _one_per_day(_read_rows(dump, spec), spec)
 
 
 def with_validity(versions: DataFrame, key: str) -> DataFrame:
@@ -193,12 +198,13 @@ def replay_dump_history(dump: DataFrame, calendar: DataFrame, spec: DumpSpec) ->
     """
     key = spec.key
     names = spec.attr_names
-    prepared = prepare_dump(dump, spec)
-    runs = _materialize(dump_runs(calendar, _read_rows(dump, spec)))  # a row's copies don't change the day's greatest time
+    read_rows = _read_rows(dump, spec)
+    runs = _materialize(dump_runs(calendar, read_rows))  # a row's copies don't change the day's greatest time
     runs_local = _collect_runs(runs)
-    rows = prepared.join(
-        _small(runs.select(F.col("business_day").alias("dump_date"), "run_idx", "w_before")), "dump_date"
-    ).withColumn("taken", F.col("c").isNotNull() & (F.col("c") > F.col("w_before")))
+    run_of_day = _small(runs.select(F.col("business_day").alias("dump_date"), "run_idx", "w_before"))
+    rows = _one_per_day(read_rows, spec).join(run_of_day, "dump_date").withColumn(
+        "taken", F.col("c").isNotNull() & (F.col("c") > F.col("w_before"))
+    )
 
     by_run = Window.partitionBy(key).orderBy("run_idx")
     rows = rows.withColumn("streak", F.col("run_idx") - F.row_number().over(by_run))
@@ -235,7 +241,8 @@ def replay_dump_history(dump: DataFrame, calendar: DataFrame, spec: DumpSpec) ->
     good = versions.join(bad_keys, key, "left_anti").select(key, *names, "effective_from_dt", "deleted_flg")
     if versions.where("out_of_order").limit(1).count() == 0:
         return with_validity(good, key)
-    exact = _exact_dump_replay(rows.join(bad_keys, key, "left_semi"), runs_local, spec)
+    few = _one_per_day(possible_members(read_rows, key, bad_keys), spec).join(run_of_day, "dump_date")
+    exact = _exact_dump_replay(few.join(bad_keys, key, "left_semi"), runs_local, spec)
     return with_validity(good.unionByName(exact), key)
 
 
